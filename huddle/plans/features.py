@@ -16,7 +16,7 @@ test can be split by play; the label is never a feature.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -150,20 +150,21 @@ def clean_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_counts(wide_table(load_tables(spark, data_dir)))
 
 
-def write_feature_table(rows: DataFrame, out_path: str) -> dict[str, int]:
-    """Write the 18 feature-table columns as headed CSV (overwriting) and
-    return the rows seen at each stage, measured during the write itself."""
-    seen = Observation("feature_table")
-    table = rows.select(*FEATURES, LABEL).observe(seen, F.count(F.lit(1)).alias("complete_rows"))
-    write_csv(table, out_path)
-    return seen.get
+def write_feature_table(wide: DataFrame, out_path: str) -> DataFrame:
+    """Write the 18 feature-table columns as headed CSV (overwriting) and,
+    beside it under ``<out_path>_stages``, the rows and columns after each
+    cleaning stage as an audit of where rows are lost.  Returns the audit."""
+    write_csv(clean_rows(wide, keys=[]), out_path)
+    report = stage_counts(wide)
+    write_csv(report.coalesce(1), f"{out_path}_stages")
+    return report
 
 
 def clean_feature_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Build the feature table, write it as headed CSV and return it as
-    written (read back with its declared schema)."""
+    """Build the feature table, write it and its stage audit as headed CSV,
+    and return the table as written (read back with its declared schema)."""
     path = out_path or fresh_path(spark, "clean_feature_table")
-    write_feature_table(clean_feature_rows(spark, data_dir), path)
+    write_feature_table(wide_table(load_tables(spark, data_dir)), path)
     return spark.read.schema(FEATURE_TABLE_SCHEMA).option("header", True).csv(path)
 
 
