@@ -38,6 +38,16 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def small_tables(tables: Mapping[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, bool]:
+    """Which tables have at most ``max_rows`` rows, checked in one job that
+    reads at most ``max_rows + 1`` rows of each."""
+    parts = [
+        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+        for name, df in tables.items()
+    ]
+    return {r["t"]: r["n"] <= max_rows for r in union_all(parts).collect()}
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
     """``broadcast(df)`` when its row count is proven within ``max_rows``,
     else ``df`` unchanged, so the join falls back to a shuffle."""
@@ -59,6 +69,7 @@ def full_join(
     suffix: str = "_right",
     left_keys: DataFrame | None = None,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    right_small: bool | None = None,
 ) -> DataFrame:
     """Full outer equi-join on same-named ``keys``.
 
@@ -69,34 +80,54 @@ def full_join(
     ``left_keys`` may give the distinct key values of ``left`` when a cheaper
     plan than ``left`` itself produces them (for instance the fact table under
     a chain of left joins).  It must hold exactly the keys that left rows with
-    no NULL key part carry.
+    no NULL key part carry.  ``right_small`` skips the size check when the
+    caller has already proven (or ruled out) a small right side.
     """
     keys = list(keys)
     clash = _clashes(left, right, keys)
     if clash:
         right = right.withColumnsRenamed({c: f"{c}{suffix}" for c in clash})
 
-    small_right, is_small = checked_broadcast(right, max_broadcast_rows)
+    if right_small is None:
+        small_right, is_small = checked_broadcast(right, max_broadcast_rows)
+    else:
+        small_right, is_small = (F.broadcast(right) if right_small else right), right_small
     matched = left.join(small_right, keys, "left")
 
-    not_null = reduce(operator.and_, [F.col(k).isNotNull() for k in keys])
     if left_keys is None:
         left_keys = left.select(*keys)
-    left_keys = left_keys.select(*keys).where(not_null)
-    if is_small:
-        # Keys of the small side that some left row carries: a broadcast semi
-        # join keeps the big key set in place; partial aggregation bounds the
-        # shuffle by the small side's size per partition.
-        hit = left_keys.join(F.broadcast(right.select(*keys).where(not_null).distinct()), keys, "left_semi").distinct()
-        unmatched = right.join(F.broadcast(hit), keys, "left_anti")
-    else:
-        unmatched = right.join(left_keys.distinct(), keys, "left_anti")
+    unmatched = unmatched_rows(right, keys, left_keys, is_small)
+
+    return matched.unionByName(pad_columns(unmatched, matched))
 
-    left_types = dict(left.dtypes)
-    fill = [F.lit(None).cast(left_types[c]).alias(c) for c in left.columns if c not in keys]
-    right_rest = [F.col(c) for c in right.columns if c not in keys]
-    unmatched = unmatched.select(*[F.col(k) for k in keys], *fill, *right_rest)
-    return matched.unionByName(unmatched)
+
+def unmatched_rows(
+    side: DataFrame, keys: Sequence[str], present: DataFrame, side_small: bool
+) -> DataFrame:
+    """Rows of ``side`` whose key (no part NULL) is not among ``present`` keys.
+
+    With a small side, the present keys are first cut down to those the side
+    has, by a broadcast semi join, so the large key set is never shuffled.
+    """
+    keys = list(keys)
+    not_null = reduce(operator.and_, [F.col(k).isNotNull() for k in keys])
+    present = present.select(*keys).where(not_null)
+    if side_small:
+        side_keys = F.broadcast(side.select(*keys).where(not_null).distinct())
+        hit = present.join(side_keys, keys, "left_semi").distinct()
+        return side.join(F.broadcast(hit), keys, "left_anti")
+    return side.join(present.distinct(), keys, "left_anti")
+
+
+def pad_columns(rows: DataFrame, like: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``rows`` laid out with the columns of ``like``, in its order: columns
+    ``rows`` has are kept, the others are typed NULLs.  Ready to union by
+    name with ``like``."""
+    have = set(rows.columns)
+    types = dict(like.dtypes)
+    return rows.select(
+        [F.col(c) if c in have else F.lit(None).cast(types[c]).alias(c) for c in like.columns]
+    )
 
 
 def attach_lookup(

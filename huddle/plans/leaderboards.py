@@ -93,8 +93,9 @@ def _made_missed(df: DataFrame, keys: list[str], rate: bool = True) -> DataFrame
 
 
 def _one_per_key(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """Rows that are exact repeats of one key, taken once."""
-    return df.select(*keys, *cols).dropDuplicates(keys)
+    """One row per key of a table whose rows equal in ``keys`` are copies
+    (a hash-aggregated distinct)."""
+    return df.select(*keys, *cols).distinct()
 
 
 def weekly_club_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +142,7 @@ def miss_rate_by_box(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def club_game_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won, lost and tied games and points for and against per club."""
-    games = read_table(spark, data_dir, "games").dropDuplicates(["gameId"])
+    games = read_table(spark, data_dir, "games").distinct()
     sides = games.select(
         F.explode(
             F.array(

@@ -27,10 +27,9 @@ def scored_rows(tackles: DataFrame, plays: DataFrame, threshold: float = 0.5) ->
     labelled = tackles.select("gameId", "playId", "nflId", derive_class().alias("Class")).where(
         F.col("Class").isNotNull()
     )
-    scores = plays.select("gameId", "playId", F.col("passProbability").alias("score")).dropDuplicates(
-        ["gameId", "playId"]
-    )
-    scores, _ = checked_broadcast(scores.where(F.col("score").isNotNull() & ~F.isnan("score")))
+    scores = plays.select("gameId", "playId", F.col("passProbability").alias("score"))
+    scores = scores.where(F.col("score").isNotNull() & ~F.isnan("score")).distinct()
+    scores, _ = checked_broadcast(scores)
     joined = labelled.join(scores, ["gameId", "playId"])
     return joined.withColumn("prediction", (F.col("score") > threshold).cast("int"))
 

@@ -26,7 +26,7 @@ FRAME_KEYS = ["gameId", "playId", "nflId", "frameId"]
 
 def game_weeks(games: DataFrame) -> DataFrame:
     """One (gameId, game_week) per game; repeated game rows count once."""
-    return games.select("gameId", F.col("week").alias("game_week")).dropDuplicates(["gameId"])
+    return games.select("gameId", F.col("week").alias("game_week")).distinct()
 
 
 def tracking_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,10 @@ def tracking_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     of the delivery file and the week of the game."""
     tracking = read_table(spark, data_dir, "tracking")
     cols = ["time", "club", "playDirection", "x", "y", "s", "a", "dis", "o", "dir"]
-    one = tracking.select(*FRAME_KEYS, *cols, "event", "source_file").dropDuplicates(FRAME_KEYS)
+    # Rows equal in the frame keys are copies, so a distinct over the kept
+    # columns is one row per key; unlike keeping the first of each key it
+    # runs as a hash aggregate with map-side combining.
+    one = tracking.select(*FRAME_KEYS, *cols, "event", "source_file").distinct()
     weeks, _ = checked_broadcast(game_weeks(read_table(spark, data_dir, "games")))
     out = one.withColumn("file_week", week_from_file("source_file")).join(weeks, "gameId", "left")
     return out.select(*FRAME_KEYS, *cols, "event", "file_week", "game_week")

@@ -1,17 +1,25 @@
 """The labelled wide table: tracking joined to games, plays, players and
 tackle outcomes, each row labelled made (1), missed (0) or unknown (NULL).
 
-Joins, in order, all full outer with keys coalesced:
+The table is the result of three full outer joins with keys coalesced:
 
 1. tracking (week from its delivery file) with games on (gameId, week);
 2. the result with plays on (gameId, playId);
-3. the result with players-and-tackles on (gameId, nflId, playId), where
-   players-and-tackles is tackles full-joined to the roster on nflId.
+3. the result with players-and-outcomes on (gameId, nflId, playId), where
+   players-and-outcomes is tackles full-joined to the roster on nflId.
 
-Repeated input rows are kept and multiply, as SQL joins do.  Every step uses
-:func:`huddle.operators.relational.full_join`, so dimension-sized sides are
-broadcast after a size check and the tracking table is never shuffled for
-them; the key sets the joins need come from a key-only scan of tracking.
+Repeated input rows are kept and multiply, as SQL joins do.  Only tracking
+rows can carry a play and a player, so the same rows come from four parts:
+
+A. every tracking row, left-joined to games, plays and players-and-outcomes;
+B. games whose (gameId, week) no tracking row has;
+C. plays whose (gameId, playId) no tracking row has;
+D. players-and-outcomes rows whose (gameId, nflId, playId) no tracking row has.
+
+Part A never shuffles tracking for a side that is proven small (broadcast
+after one size check of all sides), B to D need one distinct-key scan of
+tracking, and later filters on the label or on tracking columns let the
+optimizer drop the parts that cannot pass them.
 """
 
 from __future__ import annotations
@@ -19,11 +27,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.operators.relational import derive_label, full_join
+from huddle.operators.relational import (
+    BROADCAST_MAX_ROWS,
+    derive_label,
+    full_join,
+    pad_columns,
+    small_tables,
+    union_all,
+    unmatched_rows,
+)
 from huddle.session import fresh_path
 from huddle.sources import load_tables, tracking_with_week, write_parquet
 
 FACT_KEYS = ("gameId", "playId", "nflId", "frameId")
+GAME_KEYS = ["gameId", "week"]
+PLAY_KEYS = ["gameId", "playId"]
 OUTCOME_KEYS = ["gameId", "nflId", "playId"]
 
 # Suffix for roster columns whose names tracking already uses (displayName).
@@ -35,32 +53,51 @@ def tracking_fact(tracking: DataFrame) -> DataFrame:
     return tracking_with_week(tracking).drop("source_file")
 
 
-def players_and_outcomes(players: DataFrame, tackles: DataFrame) -> DataFrame:
+def players_and_outcomes(players: DataFrame, tackles: DataFrame, players_small: bool | None = None) -> DataFrame:
     """Tackle outcomes full-joined to the roster on nflId.
 
     Players without an outcome and outcomes of unknown players both stay.
     The roster is the small side and is broadcast after a size check.
     """
-    return full_join(tackles, players, ["nflId"])
+    return full_join(tackles, players, ["nflId"], right_small=players_small)
 
 
-def wide_table(tables: dict[str, DataFrame], label: bool = True) -> DataFrame:
-    """Build the wide table from the five input tables.
+def wide_table(
+    tables: dict[str, DataFrame], label: bool = True, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Build the wide table from the five input tables (see module doc).
 
     With ``label`` the two outcome flags become ``Class`` and are dropped.
     """
     fact = tracking_fact(tables["tracking"])
-    wide = full_join(fact, tables["games"], ["gameId", "week"])
-    wide = full_join(
-        wide, tables["plays"], ["gameId", "playId"], left_keys=fact.select("gameId", "playId")
+    games, plays = tables["games"], tables["plays"]
+    small = small_tables(
+        {"games": games, "plays": plays, "players": tables["players"], "tackles": tables["tackles"]},
+        max_broadcast_rows,
     )
-    wide = full_join(
-        wide,
-        players_and_outcomes(tables["players"], tables["tackles"]),
-        OUTCOME_KEYS,
-        suffix=PLAYER_SUFFIX,
-        left_keys=fact.select(*OUTCOME_KEYS),
+    outcomes = players_and_outcomes(tables["players"], tables["tackles"], small["players"])
+    outcomes = outcomes.withColumnsRenamed(
+        {c: f"{c}{PLAYER_SUFFIX}" for c in outcomes.columns if c not in OUTCOME_KEYS and c in fact.columns}
+    )
+    # |outcomes| <= |tackles| + |players| because nflId is unique in players.
+    small["outcomes"] = small["players"] and small["tackles"]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return F.broadcast(df) if small[name] else df
+
+    tracked = (
+        fact.join(side(games, "games"), GAME_KEYS, "left")
+        .join(side(plays, "plays"), PLAY_KEYS, "left")
+        .join(side(outcomes, "outcomes"), OUTCOME_KEYS, "left")
     )
+    present = fact.select("gameId", "playId", "nflId", "week").distinct()
+    parts = [
+        tracked,
+        pad_columns(unmatched_rows(games, GAME_KEYS, present, small["games"]), tracked),
+        pad_columns(unmatched_rows(plays, PLAY_KEYS, present, small["plays"]), tracked),
+        pad_columns(unmatched_rows(outcomes, OUTCOME_KEYS, present, small["outcomes"]), tracked),
+    ]
+    wide = union_all(parts)
     return derive_label(wide) if label else wide
 
 
