@@ -115,9 +115,11 @@ def cumulative_counts(counts: DataFrame, ranges: int = 256) -> DataFrame:
 
     Only the ``ranges`` quantile cut points reach the driver.
     """
-    bucketed = Bucketizer(
-        splits=_range_splits(counts, ranges), inputCol="score", outputCol="_range", handleInvalid="keep"
-    ).transform(counts)
+    splits = _range_splits(counts, ranges)
+    if len(splits) > 2:
+        bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="_range", handleInvalid="keep").transform(counts)
+    else:
+        bucketed = counts.withColumn("_range", F.lit(0.0))
     totals = bucketed.groupBy("_range").agg(F.sum("pos").alias("_rp"), F.sum("neg").alias("_rn"))
     # Higher ranges hold higher scores: offset = totals of all higher ranges.
     above = Window.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL must return exactly what the SQL returns,
+"""Every job with an SQL statement of its result must return exactly what the SQL returns,
 on a regular scale and on the copy with NULLs, repeats and repeated keys."""
 
 from __future__ import annotations
