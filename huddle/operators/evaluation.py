@@ -185,6 +185,41 @@ def area_under_roc_binned(df: DataFrame, score: str = "score", label: str = "Cla
     return out.select(_rate(F.col("_won"), F.col("P") * F.col("N")).alias("auc"))
 
 
+def evaluate_binary(
+    scored: DataFrame, score: str = "score", label: str = "Class", pred: str = "prediction", with_auc: bool = True
+) -> dict:
+    """Confusion counts, binary and weighted metrics and the exact AUC of
+    scored rows, as one dict of scalars.
+
+    One aggregate builds a per-score table (positives, negatives and the four
+    confusion counts per distinct score); it is kept in memory while the
+    counts and the AUC are read from it, so the scored rows are scanned once.
+    """
+    p, y = F.col(pred), F.col(label)
+    by = F.col(score).cast("double") if score in scored.columns else F.lit(None).cast("double")
+    per_score = scored.groupBy(by.alias("score")).agg(
+        F.count_if(y == 1).alias("pos"),
+        F.count_if(y == 0).alias("neg"),
+        F.count_if((p == 1) & (y == 1)).alias("tp"),
+        F.count_if((p == 1) & (y == 0)).alias("fp"),
+        F.count_if((p == 0) & (y == 0)).alias("tn"),
+        F.count_if((p == 0) & (y == 1)).alias("fn"),
+    ).persist()
+    try:
+        counts = per_score.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("tp", "fp", "tn", "fn")])
+        out = weighted_from_counts(metrics_from_counts(counts)).first().asDict()
+        out["auc"] = None
+        if with_auc:
+            usable = per_score.where(F.col("score").isNotNull() & ~F.isnan("score"))
+            cum = cumulative_counts(usable.select("score", "pos", "neg"))
+            won = F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)
+            auc = cum.agg(F.sum(won).alias("w"), F.max("P").alias("P"), F.max("N").alias("N"))
+            out["auc"] = auc.select(_rate(F.col("w"), F.col("P") * F.col("N"))).first()[0]
+        return out
+    finally:
+        per_score.unpersist()
+
+
 def rank_by_magnitude(df: DataFrame, value: str, name: str, k: int = 3, partition_by: list[str] | None = None) -> DataFrame:
     """Rank rows by absolute ``value`` descending (ties to ``name``), and mark
     the first and last ``k`` as 'top' and 'bottom'."""

@@ -76,7 +76,7 @@ def multilayer_perceptron(
     attrs = train.schema[features].metadata.get("ml_attr", {})
     width = attrs.get("num_attrs") or len(train.select(features).first()[0])
     return MultilayerPerceptronClassifier(
-        featuresCol=features, labelCol=label, layers=[width, *hidden, 2], seed=seed, maxIter=200
+        featuresCol=features, labelCol=label, layers=[width, *hidden, 2], seed=seed
     ).fit(train)
 
 

@@ -34,7 +34,7 @@ from huddle.operators.models import TRAINERS, ClusterClassifier, fit_all, score_
 from huddle.operators.sampling import oversample_minority
 from huddle.operators.summaries import mean_stddev_profile, preview_rows
 from huddle.plans.features import FEATURES, KEYS, LABEL, clean_feature_rows, split_rows
-from huddle.session import fresh_path, shared_dir
+from huddle.session import fresh_path
 from huddle.sources import write_csv
 
 MAIN_MODELS = ("logistic_regression", "random_forest", "decision_tree", "linear_svc")
@@ -61,9 +61,17 @@ class TrainingData:
 
 
 def clean_rows_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean feature rows with keys, checkpointed to the shared folder."""
-    shared_dir(spark)
-    return clean_feature_rows(spark, data_dir).checkpoint(eager=True)
+    """Clean feature rows with keys, written once as a Parquet table in the
+    shared folder and read back.
+
+    Writing cuts the join lineage (a lost executor re-reads the table rather
+    than re-running the joins) and computes the rows once.  Reading it back
+    packs the files into input splits of ``spark.sql.files.maxPartitionBytes``,
+    so the iterative fits get partitions sized to the data.
+    """
+    path = fresh_path(spark, "clean_rows")
+    clean_feature_rows(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def prepare(
@@ -165,11 +173,8 @@ def _first_row(df: DataFrame) -> dict:
 
 def evaluate_scored(scored: DataFrame, with_auc: bool = True) -> dict:
     """Confusion counts, binary and weighted metrics and AUC of scored rows,
-    as driver-side scalars (two small jobs)."""
-    counts = ev.confusion_counts(scored)
-    row = _first_row(ev.weighted_from_counts(ev.metrics_from_counts(counts)))
-    row["auc"] = _first_row(ev.area_under_roc(scored))["auc"] if with_auc else None
-    return row
+    as driver-side scalars (see :func:`huddle.operators.evaluation.evaluate_binary`)."""
+    return ev.evaluate_binary(scored, with_auc=with_auc)
 
 
 COMPARE_SCHEMA = StructType(
