@@ -33,6 +33,7 @@ from huddle.operators.features import explained_variance, feature_pipeline
 from huddle.operators.models import TRAINERS, ClusterClassifier, fit_all, score_batch
 from huddle.operators.sampling import oversample_minority
 from huddle.operators.summaries import mean_stddev_profile, preview_rows
+from huddle.plans.features import CLEAN_ROWS_CTE
 from huddle.plans.features import FEATURES, KEYS, LABEL, clean_feature_rows, split_rows
 from huddle.session import fresh_path
 from huddle.sources import write_csv
@@ -95,7 +96,7 @@ def prepare(
 
 def balanced_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train rows with minority copies: keys, label and copy number."""
-    rows = split_rows(clean_feature_rows(spark, data_dir), SPLIT_SEED)
+    rows = split_rows(clean_rows_checkpointed(spark, data_dir), SPLIT_SEED)
     train = rows.where(F.col("split") == "train").drop("split")
     balanced = oversample_minority(train, LABEL, keys=KEYS, seed=SAMPLE_SEED)
     return balanced.select(*KEYS, LABEL, F.col("copy").cast("int"))
@@ -352,3 +353,27 @@ def prepare_training_data(spark: SparkSession, data_dir: str, out_dir: str | Non
 def export_training_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the four training datasets as text; returns rows per dataset."""
     return prepare_training_data(spark, data_dir, out_dir)
+
+
+BALANCED_TRAINING_ROWS_SQL = (
+    "WITH "
+    + CLEAN_ROWS_CTE
+    + """, tr AS (
+  SELECT * FROM clean
+  WHERE CAST(concat('0x', substr(md5(concat('37:', gameId, ':', playId)), 1, 8)) AS BIGINT) % 100 < 80
+), c AS (SELECT Class, COUNT(*) AS n FROM tr GROUP BY Class),
+f AS (
+  SELECT (SELECT Class FROM c ORDER BY n, Class LIMIT 1) AS minority,
+         (SELECT MAX(n) - MIN(n) FROM c)::DOUBLE / (SELECT MIN(n) FROM c) AS f
+), x AS (
+  SELECT tr.gameId, tr.playId, tr.nflId, tr.frameId, tr.Class,
+         CASE WHEN tr.Class = (SELECT minority FROM f) THEN
+           CAST(floor((SELECT f FROM f)) AS INT)
+           + CASE WHEN CAST(concat('0x', substr(md5(concat('42:', tr.gameId, ':', tr.playId, ':', tr.nflId, ':', tr.frameId)), 1, 8)) AS BIGINT)::DOUBLE
+                       / 4294967296.0 < (SELECT f FROM f) - floor((SELECT f FROM f)) THEN 1 ELSE 0 END
+         ELSE 0 END AS extra
+  FROM tr
+)
+SELECT gameId, playId, nflId, frameId, Class, CAST(UNNEST(range(0, extra + 1)) AS INT) AS copy FROM x
+"""
+)

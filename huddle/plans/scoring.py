@@ -149,9 +149,14 @@ FROM cum
 """
 
 AREA_UNDER_ROC_SQL = f"""
-WITH {_SCORED_CTE}, pairs AS (
-  SELECT SUM(CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0 END) AS won
-  FROM scored a JOIN scored b ON a.Class = 1 AND b.Class = 0
-), n AS (SELECT SUM(Class) AS P, SUM(1 - Class) AS N FROM scored)
-SELECT CASE WHEN P > 0 AND N > 0 THEN won / (P * N) END AS auc FROM pairs, n
+WITH {_SCORED_CTE}, r AS (
+  SELECT Class,
+         RANK() OVER (ORDER BY score) + (COUNT(*) OVER (PARTITION BY score) - 1) / 2.0 AS avg_rank
+  FROM scored
+), n AS (
+  SELECT SUM(Class)::DOUBLE AS P, SUM(1 - Class)::DOUBLE AS N,
+         SUM(CASE WHEN Class = 1 THEN avg_rank ELSE 0 END) AS rank_sum
+  FROM r
+)
+SELECT CASE WHEN P > 0 AND N > 0 THEN (rank_sum - P * (P + 1) / 2) / (P * N) END AS auc FROM n
 """

@@ -17,8 +17,8 @@ C. plays whose (gameId, playId) no tracking row has;
 D. players-and-outcomes rows whose (gameId, nflId, playId) no tracking row has.
 
 Part A never shuffles tracking for a side that is proven small (broadcast
-after one size check of all sides), B to D need one distinct-key scan of
-tracking, and later filters on the label or on tracking columns let the
+after one size check of all sides), B to D each need a scan of the key
+columns of tracking, and later filters on the label or on tracking columns let the
 optimizer drop the parts that cannot pass them.
 """
 
@@ -90,12 +90,13 @@ def wide_table(
         .join(side(plays, "plays"), PLAY_KEYS, "left")
         .join(side(outcomes, "outcomes"), OUTCOME_KEYS, "left")
     )
-    present = fact.select("gameId", "playId", "nflId", "week").distinct()
+    # Each part reads only its own key columns of tracking, so map-side
+    # aggregation collapses them to at most one row per side key and task.
     parts = [
         tracked,
-        pad_columns(unmatched_rows(games, GAME_KEYS, present, small["games"]), tracked),
-        pad_columns(unmatched_rows(plays, PLAY_KEYS, present, small["plays"]), tracked),
-        pad_columns(unmatched_rows(outcomes, OUTCOME_KEYS, present, small["outcomes"]), tracked),
+        pad_columns(unmatched_rows(games, GAME_KEYS, fact, small["games"]), tracked),
+        pad_columns(unmatched_rows(plays, PLAY_KEYS, fact, small["plays"]), tracked),
+        pad_columns(unmatched_rows(outcomes, OUTCOME_KEYS, fact, small["outcomes"]), tracked),
     ]
     wide = union_all(parts)
     return derive_label(wide) if label else wide
@@ -141,3 +142,26 @@ FROM tgp FULL OUTER JOIN pt
   ON tgp.gameId = pt.gameId AND tgp.nflId = pt.nflId AND tgp.playId = pt.playId
 GROUP BY tgp.week
 """
+
+# Every labelled wide-table row's keys, week, frame, club and label.
+LABELLED_WIDE_TABLE_SQL = """
+WITH t AS (
+  SELECT *, CAST(regexp_extract(source_file, '(\\d+)\\D*$', 1) AS BIGINT) AS week FROM tracking
+), tg AS (
+  SELECT COALESCE(t.gameId, g.gameId) AS gameId, COALESCE(t.week, g.week) AS week,
+         t.playId, t.nflId, t.frameId, t.club
+  FROM t FULL OUTER JOIN games g ON t.gameId = g.gameId AND t.week = g.week
+), tgp AS (
+  SELECT COALESCE(tg.gameId, p.gameId) AS gameId, COALESCE(tg.playId, p.playId) AS playId,
+         tg.week, tg.nflId, tg.frameId, tg.club
+  FROM tg FULL OUTER JOIN plays p ON tg.gameId = p.gameId AND tg.playId = p.playId
+), pt AS (
+  SELECT COALESCE(pl.nflId, tk.nflId) AS nflId, tk.gameId, tk.playId,
+         CASE WHEN tk.tackle = 1 THEN 1 WHEN tk.pff_missedTackle = 1 THEN 0 END AS Class
+  FROM players pl FULL OUTER JOIN tackles tk ON pl.nflId = tk.nflId
+)
+SELECT COALESCE(tgp.gameId, pt.gameId) AS gameId, COALESCE(tgp.playId, pt.playId) AS playId,
+       COALESCE(tgp.nflId, pt.nflId) AS nflId, tgp.week, tgp.frameId, tgp.club, pt.Class
+FROM tgp FULL OUTER JOIN pt
+  ON tgp.gameId = pt.gameId AND tgp.nflId = pt.nflId AND tgp.playId = pt.playId
+"""

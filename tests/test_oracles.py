@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from huddle.plans import features, leaderboards, scoring, sides, tracking, wide
+from huddle.plans import features, leaderboards, modelling, scoring, sides, tracking, wide
 from tests.conftest import duck_for, normalise
 
 CASES = [
@@ -47,6 +47,11 @@ CASES = [
     (features.variance_profile_features, features.VARIANCE_PROFILE_SQL),
     (features.keyed_train_test_split, features.KEYED_TRAIN_TEST_SPLIT_SQL),
     (features.feature_scaling_stats, features.FEATURE_SCALING_STATS_SQL),
+    (features.clean_stage_counts, features.CLEAN_STAGE_COUNTS_SQL),
+    (features.drop_low_variance, features.DROP_LOW_VARIANCE_SQL),
+    (features.rank_features_by_variance, features.RANK_FEATURES_BY_VARIANCE_SQL),
+    (wide.labelled_wide_table, wide.LABELLED_WIDE_TABLE_SQL),
+    (modelling.balanced_training_rows, modelling.BALANCED_TRAINING_ROWS_SQL),
 ]
 
 
