@@ -6,7 +6,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -59,3 +59,119 @@ def drop_low_variance(
     report = low_variance_report(df, cols, threshold, exempt).collect()
     dropped = {r["column"] for r in report if not r["kept"]}
     return df.select([c for c in df.columns if c not in dropped])
+
+
+def knn_impute(
+    df: DataFrame,
+    block: str,
+    row_id: str,
+    dist_cols: Sequence[str],
+    fill_cols: Sequence[str],
+    k: int = 5,
+    grid_cols: Sequence[str] = (),
+    width: float = 5.0,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Fill missing ``fill_cols`` from the ``k`` nearest complete rows of the
+    same ``block``.
+
+    Donors are rows of the block with every fill column present.  For a row
+    missing a fill column, the distance to a donor is the sum of squared
+    differences over the distance columns the row has; the ``k`` nearest
+    donors (ties to the smaller ``row_id``) give the mean as the fill.  With
+    fewer donors all are used; with none the value stays NULL.  Present values
+    never change.  ``df`` must hold one row per (block, row_id).
+
+    The search is exact without pairing every row with every donor of its
+    block: donors sit in cells of a grid over ``grid_cols`` (columns every row
+    has) of side ``width``.  Each round searches the cells within a radius of
+    each pending row's cell, clipped to the block's donor extent; a row is
+    done when its k-th distance is at most (radius * width) squared, since
+    any donor outside the searched cells is farther than that, or when the
+    cells cover the block.  Radii double per round; pending rows are written
+    to ``work_dir`` (a shared folder) between rounds to cut lineage.
+    """
+    spark = df.sparkSession
+    dist_cols, fill_cols, grid_cols = list(dist_cols), list(fill_cols), list(grid_cols)
+    has_all = reduce(operator.and_, [F.col(c).isNotNull() for c in fill_cols])
+    cell = {g: F.floor(F.col(g) / F.lit(width)).cast("long") for g in grid_cols}
+
+    donors = df.where(has_all).select(
+        F.col(block).alias("_blk"),
+        F.col(row_id).alias("_did"),
+        *[F.col(c).cast("double").alias(f"_d_{c}") for c in dist_cols],
+        *[F.col(c).cast("double").alias(f"_f_{c}") for c in fill_cols],
+        *[cell[g].alias(f"_c_{g}") for g in grid_cols],
+    )
+    extent = donors.groupBy("_blk").agg(
+        *[F.min(f"_c_{g}").alias(f"_lo_{g}") for g in grid_cols],
+        *[F.max(f"_c_{g}").alias(f"_hi_{g}") for g in grid_cols],
+    )
+    recipients = df.where(~has_all).select(
+        F.col(block).alias("_blk"),
+        F.col(row_id).alias("_rid"),
+        *[F.col(c).cast("double").alias(f"_r_{c}") for c in dist_cols],
+        *[cell[g].alias(f"_rc_{g}") for g in grid_cols],
+    )
+    pending = recipients.join(extent, "_blk", "left")
+
+    def covered(radius: Column) -> Column:
+        """The searched cells hold every donor of the row's block."""
+        if not grid_cols:
+            return F.lit(True)
+        inside = [
+            (F.col(f"_rc_{g}") - radius <= F.col(f"_lo_{g}")) & (F.col(f"_rc_{g}") + radius >= F.col(f"_hi_{g}"))
+            for g in grid_cols
+        ]
+        return F.col("_lo_" + grid_cols[0]).isNull() | reduce(operator.and_, inside)
+
+    done_parts = []
+    radius, rounds = 0, 0
+    while True:
+        rounds += 1
+        r = F.lit(radius)
+        # Candidate cells: the block of cells around each pending row, clipped
+        # to where the row's block has donors.
+        cells = pending.where(F.col("_lo_" + grid_cols[0]).isNotNull()) if grid_cols else pending
+        for g in grid_cols:
+            lo = F.greatest(F.col(f"_rc_{g}") - r, F.col(f"_lo_{g}"))
+            hi = F.least(F.col(f"_rc_{g}") + r, F.col(f"_hi_{g}"))
+            cells = cells.withColumn(f"_c_{g}", F.explode(F.sequence(lo, hi)))
+        pairs = cells.join(donors, ["_blk", *[f"_c_{g}" for g in grid_cols]])
+        terms = [
+            F.when(F.col(f"_r_{c}").isNotNull(), F.pow(F.col(f"_r_{c}") - F.coalesce(F.col(f"_d_{c}"), F.col(f"_r_{c}")), 2)).otherwise(0.0)
+            for c in dist_cols
+        ]
+        pairs = pairs.withColumn("_d2", reduce(operator.add, terms))
+        nearest = pairs.withColumn(
+            "_n", F.row_number().over(Window.partitionBy("_blk", "_rid").orderBy("_d2", "_did"))
+        ).where(F.col("_n") <= k)
+        summary = nearest.groupBy("_blk", "_rid").agg(
+            F.count(F.lit(1)).alias("_found"),
+            F.max("_d2").alias("_kth"),
+            *[F.avg(f"_f_{c}").alias(f"_fill_{c}") for c in fill_cols],
+        )
+        state = pending.join(summary, ["_blk", "_rid"], "left")
+        bound = F.lit(float(radius * width) ** 2)
+        finished = covered(r) | ((F.col("_found") == k) & (F.col("_kth") <= bound))
+        state = state.withColumn("_done", F.coalesce(finished, F.lit(False)))
+        if work_dir is not None:
+            path = f"{work_dir}/round={rounds}"
+            state.write.mode("overwrite").parquet(path)
+            state = spark.read.parquet(path)
+        done_parts.append(
+            state.where("_done").select("_blk", "_rid", *[F.col(f"_fill_{c}") for c in fill_cols])
+        )
+        pending = state.where(~F.col("_done")).drop(
+            "_found", "_kth", "_done", *[f"_fill_{c}" for c in fill_cols]
+        )
+        if pending.limit(1).count() == 0:
+            break
+        radius = 1 if radius == 0 else radius * 2
+
+    fills = reduce(lambda a, b: a.unionByName(b), done_parts)
+    out = df.join(
+        fills.withColumnRenamed("_blk", block).withColumnRenamed("_rid", row_id), [block, row_id], "left"
+    )
+    filled = {c: F.coalesce(F.col(c).cast("double"), F.col(f"_fill_{c}")) for c in fill_cols}
+    return out.withColumns(filled).drop(*[f"_fill_{c}" for c in fill_cols])

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from huddle.functions import age_in_year, clock_to_units, derive_class, height_to_cm, parse_number, weight_to_kg
 from huddle.operators.relational import exclude_value, filter_any, full_join
+from huddle.operators.cleaning import knn_impute
 from huddle.operators.summaries import null_profile
+from huddle.session import fresh_path
 from huddle.sources import read_table
 from huddle.sources.schemas import MISSING_MARKER, NUMERIC_TEXT, SCHEMAS, SIDE_TABLES
 
@@ -199,3 +201,34 @@ SELECT COALESCE(p.nflId, t.nflId) AS nflId, p.displayName, p.position, t.gameId,
        t.tackle, t.assist, t.forcedFumble, t.pff_missedTackle
 FROM players p FULL OUTER JOIN tackles t ON p.nflId = t.nflId
 """
+
+
+# Columns that measure how alike two plays are, and the two that get filled.
+KNN_DISTANCE_COLUMNS = [
+    "quarter", "down", "yardsToGo", "yardlineNumber", "absoluteYardlineNumber",
+    "preSnapHomeScore", "preSnapVisitorScore", "passLength", "defendersInTheBox",
+]
+KNN_FILL_COLUMNS = ["passLength", "defendersInTheBox"]
+
+
+def knn_impute_plays(spark: SparkSession, data_dir: str, k: int = 5, work_dir: str | None = None) -> DataFrame:
+    """Fill missing pass length and box count of each play from the ``k``
+    most similar complete plays of the same game (exact nearest neighbours,
+    searched on a yardline and yards-to-go grid; see
+    :func:`huddle.operators.cleaning.knn_impute`)."""
+    plays = read_table(spark, data_dir, "plays").select(
+        "gameId", "playId",
+        *[c for c in KNN_DISTANCE_COLUMNS if c not in KNN_FILL_COLUMNS],
+        *[parse_number(c, "double").alias(c) for c in KNN_FILL_COLUMNS],
+    ).distinct()
+    filled = knn_impute(
+        plays,
+        block="gameId",
+        row_id="playId",
+        dist_cols=KNN_DISTANCE_COLUMNS,
+        fill_cols=KNN_FILL_COLUMNS,
+        k=k,
+        grid_cols=["absoluteYardlineNumber", "yardsToGo"],
+        work_dir=work_dir or fresh_path(spark, "knn_impute"),
+    )
+    return filled.select("gameId", "playId", *KNN_FILL_COLUMNS)

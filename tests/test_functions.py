@@ -90,3 +90,48 @@ def test_class_balance_ties_and_empty(spark):
     empty = spark.createDataFrame([], "Class int")
     with pytest.raises(Exception, match="no rows"):
         class_balance(empty).collect()
+
+
+@pytest.mark.parametrize("k,expected", [(2, 15.0), (3, 20.0), (5, 40.0)])
+def test_knn_impute_fixture(spark, k, expected):
+    """Row 5 lacks c; donors 1-4 are at squared distances 0, 1, 1 and 162,
+    the tie going to the smaller id."""
+    from huddle.operators.cleaning import knn_impute
+
+    rows = [(0, 1, 0.0, 0.0, 10.0), (0, 2, 1.0, 0.0, 20.0), (0, 3, 0.0, 1.0, 30.0), (0, 4, 9.0, 9.0, 100.0), (0, 5, 0.0, 0.0, None)]
+    df = spark.createDataFrame(rows, "blk int, id int, a double, b double, c double")
+    out = knn_impute(df, "blk", "id", ["a", "b", "c"], ["c"], k=k, grid_cols=["a", "b"], width=1.0)
+    got = {r["id"]: r["c"] for r in out.collect()}
+    assert got == {1: 10.0, 2: 20.0, 3: 30.0, 4: 100.0, 5: pytest.approx(expected)}
+
+
+def test_knn_impute_matches_brute_force(spark):
+    """Random rows in several blocks, some missing one or both fill columns;
+    the grid search must give the brute-force nearest-donor means."""
+    import random
+
+    from huddle.operators.cleaning import knn_impute
+
+    rng = random.Random(11)
+    rows = []
+    for blk in range(3):
+        for i in range(60):
+            f1 = None if rng.random() < 0.3 else float(rng.randint(0, 20))
+            f2 = None if rng.random() < 0.2 else float(rng.randint(0, 5))
+            rows.append((blk, i, rng.randint(0, 40), rng.randint(0, 15), f1, f2))
+    df = spark.createDataFrame(rows, "blk int, id int, x int, y int, f1 double, f2 double")
+    out = knn_impute(df, "blk", "id", ["x", "y", "f1", "f2"], ["f1", "f2"], k=5, grid_cols=["x", "y"], width=3.0)
+    got = {(r["blk"], r["id"]): (r["f1"], r["f2"]) for r in out.collect()}
+    for blk, i, x, y, f1, f2 in rows:
+        donors = [r for r in rows if r[0] == blk and r[4] is not None and r[5] is not None]
+        if f1 is not None and f2 is not None:
+            assert got[(blk, i)] == (f1, f2)
+            continue
+
+        def d2(r):
+            return (r[2] - x) ** 2 + (r[3] - y) ** 2 + sum((r[j] - v) ** 2 for j, v in ((4, f1), (5, f2)) if v is not None)
+
+        near = sorted(donors, key=lambda r: (d2(r), r[1]))[:5]
+        want1 = f1 if f1 is not None else sum(r[4] for r in near) / len(near)
+        want2 = f2 if f2 is not None else sum(r[5] for r in near) / len(near)
+        assert got[(blk, i)] == (pytest.approx(want1), pytest.approx(want2))
