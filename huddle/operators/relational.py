@@ -20,6 +20,7 @@ never matching) but plans better at scale:
 from __future__ import annotations
 
 import operator
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -39,13 +40,15 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def small_tables(tables: Mapping[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, bool]:
-    """Which tables have at most ``max_rows`` rows, checked in one job that
-    reads at most ``max_rows + 1`` rows of each."""
-    parts = [
-        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
-        for name, df in tables.items()
-    ]
-    return {r["t"]: r["n"] <= max_rows for r in union_all(parts).collect()}
+    """Which tables have at most ``max_rows`` rows.
+
+    Each check reads at most ``max_rows + 1`` rows; the checks are
+    independent jobs and run concurrently.
+    """
+    names = list(tables)
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        verdicts = pool.map(lambda n: has_at_most(tables[n], max_rows), names)
+        return dict(zip(names, verdicts))
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:

@@ -33,7 +33,7 @@ from huddle.operators.relational import exclude_value
 from huddle.operators.sampling import keyed_split_column, sample_with_replacement
 from huddle.operators.summaries import class_balance as class_balance_of
 from huddle.operators.summaries import mean_stddev_profile, variance_profile
-from huddle.plans.wide import PLAYER_SUFFIX, wide_table
+from huddle.plans.wide import PLAYER_SUFFIX, wide_column_names, wide_table
 from huddle.session import fresh_path
 from huddle.sources import load_tables, write_csv
 
@@ -109,9 +109,13 @@ def clean_rows(wide: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     return typed.where(complete(typed, [*FEATURES, LABEL]))
 
 
+# Wide-table columns the clean rows are computed from.
+SOURCE_COLUMNS = ["frameId", "playNullifiedByPenalty", *FEATURES]
+
+
 def clean_feature_rows(spark: SparkSession, data_dir: str, keys: list[str] = KEYS) -> DataFrame:
     """The clean feature rows of the tables in ``data_dir``, with keys."""
-    return clean_rows(wide_table(load_tables(spark, data_dir)), keys)
+    return clean_rows(wide_table(load_tables(spark, data_dir), columns=SOURCE_COLUMNS), keys)
 
 
 def stage_columns(wide_columns: list[str]) -> list[tuple[int, str, int]]:
@@ -127,9 +131,10 @@ def stage_columns(wide_columns: list[str]) -> list[tuple[int, str, int]]:
     ]
 
 
-def stage_counts(wide: DataFrame) -> DataFrame:
+def stage_counts(wide: DataFrame, wide_columns: list[str] | None = None) -> DataFrame:
     """Rows and columns after each cleaning stage, from one aggregate over
-    the labelled wide table."""
+    the labelled wide table.  ``wide_columns`` names the full table's columns
+    when ``wide`` carries only some of them."""
     penalty_ok = F.coalesce(F.col("playNullifiedByPenalty") != "Y", F.lit(False))
     typed = wide.select(F.col("playNullifiedByPenalty"), *typed_features(), F.col(LABEL))
     counts = typed.agg(
@@ -138,7 +143,8 @@ def stage_counts(wide: DataFrame) -> DataFrame:
         F.count_if(penalty_ok & complete(typed, [*FEATURES, LABEL])).alias("r5"),
     )
     rows = {1: "r1", 2: "r1", 3: "r3", 4: "r3", 5: "r5"}
-    parts = ", ".join(f"{n}, '{name}', {rows[n]}, {cols}" for n, name, cols in stage_columns(wide.columns))
+    names = wide_columns or wide.columns
+    parts = ", ".join(f"{n}, '{name}', {rows[n]}, {cols}" for n, name, cols in stage_columns(names))
     out = counts.selectExpr(f"stack(5, {parts}) AS (stage_no, stage, rows, columns)")
     return out.select(
         F.col("stage_no").cast("int"), "stage", F.col("rows").cast("bigint"), F.col("columns").cast("int")
@@ -147,15 +153,16 @@ def stage_counts(wide: DataFrame) -> DataFrame:
 
 def clean_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts after each of the five cleaning stages."""
-    return stage_counts(wide_table(load_tables(spark, data_dir)))
+    tables = load_tables(spark, data_dir)
+    return stage_counts(wide_table(tables, columns=SOURCE_COLUMNS), wide_column_names(tables))
 
 
-def write_feature_table(wide: DataFrame, out_path: str) -> DataFrame:
+def write_feature_table(wide: DataFrame, out_path: str, wide_columns: list[str] | None = None) -> DataFrame:
     """Write the 18 feature-table columns as headed CSV (overwriting) and,
     beside it under ``<out_path>_stages``, the rows and columns after each
     cleaning stage as an audit of where rows are lost.  Returns the audit."""
     write_csv(clean_rows(wide, keys=[]), out_path)
-    report = stage_counts(wide)
+    report = stage_counts(wide, wide_columns)
     write_csv(report.coalesce(1), f"{out_path}_stages")
     return report
 
@@ -164,7 +171,8 @@ def clean_feature_table(spark: SparkSession, data_dir: str, out_path: str | None
     """Build the feature table, write it and its stage audit as headed CSV,
     and return the table as written (read back with its declared schema)."""
     path = out_path or fresh_path(spark, "clean_feature_table")
-    write_feature_table(wide_table(load_tables(spark, data_dir)), path)
+    tables = load_tables(spark, data_dir)
+    write_feature_table(wide_table(tables, columns=SOURCE_COLUMNS), path, wide_column_names(tables))
     return spark.read.schema(FEATURE_TABLE_SCHEMA).option("header", True).csv(path)
 
 

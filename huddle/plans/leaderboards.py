@@ -62,13 +62,13 @@ def tackle_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three clubs and players by made and by missed tackles, counting
     joined tracking rows (frames)."""
     tables = load_tables(spark, data_dir)
-    return leaderboards(wide_table(tables), tables["players"])
+    return leaderboards(wide_table(tables, columns=["club"]), tables["players"])
 
 
 def tackle_leaderboards_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same four boards counting distinct tackle outcomes."""
     tables = load_tables(spark, data_dir)
-    return leaderboards(wide_table(tables), tables["players"], by_event=True)
+    return leaderboards(wide_table(tables, columns=["club"]), tables["players"], by_event=True)
 
 
 def tackle_outcomes(tackles: DataFrame) -> DataFrame:

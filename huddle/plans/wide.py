@@ -24,6 +24,8 @@ optimizer drop the parts that cannot pass them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,13 +64,39 @@ def players_and_outcomes(players: DataFrame, tackles: DataFrame, players_small:
     return full_join(tackles, players, ["nflId"], right_small=players_small)
 
 
+# Columns each input must keep for the joins and the label.
+_JOIN_COLUMNS = {
+    "tracking": {"gameId", "playId", "nflId", "source_file"},
+    "games": {"gameId", "week"},
+    "plays": {"gameId", "playId"},
+    "players": {"nflId"},
+    "tackles": {"gameId", "playId", "nflId", "tackle", "pff_missedTackle"},
+}
+
+
+def _narrow(tables: dict[str, DataFrame], columns: Sequence[str] | None) -> dict[str, DataFrame]:
+    if columns is None:
+        return tables
+    wanted = set(columns)
+    return {
+        name: df.select([c for c in df.columns if c in wanted or c in _JOIN_COLUMNS[name]])
+        for name, df in tables.items()
+    }
+
+
 def wide_table(
-    tables: dict[str, DataFrame], label: bool = True, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+    tables: dict[str, DataFrame],
+    label: bool = True,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Build the wide table from the five input tables (see module doc).
 
     With ``label`` the two outcome flags become ``Class`` and are dropped.
+    ``columns`` limits the carried non-key columns to those named (the rows
+    are the same), which keeps plans small for jobs that need a few columns.
     """
+    tables = _narrow(tables, columns)
     fact = tracking_fact(tables["tracking"])
     games, plays = tables["games"], tables["plays"]
     small = small_tables(
@@ -102,12 +130,22 @@ def wide_table(
     return derive_label(wide) if label else wide
 
 
+def wide_column_names(tables: dict[str, DataFrame], label: bool = True) -> list[str]:
+    """Names of the full wide table's columns, from the input schemas alone."""
+    fact = [c for c in tables["tracking"].columns if c != "source_file"] + ["week"]
+    names = list(dict.fromkeys(fact + tables["games"].columns + tables["plays"].columns))
+    outcome = tables["tackles"].columns + [c for c in tables["players"].columns if c != "nflId"]
+    outcome = [f"{c}{PLAYER_SUFFIX}" if c not in OUTCOME_KEYS and c in fact else c for c in outcome]
+    names = list(dict.fromkeys(names + outcome))
+    if label:
+        names = [c for c in names if c not in ("tackle", "pff_missedTackle")] + ["Class"]
+    return names
+
+
 def labelled_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wide-table row with its keys, week, frame, club and label."""
-    wide = wide_table(load_tables(spark, data_dir))
-    return wide.select(
-        "gameId", "playId", "nflId", "week", "frameId", "club", "Class"
-    )
+    wide = wide_table(load_tables(spark, data_dir), columns=["frameId", "club"])
+    return wide.select("gameId", "playId", "nflId", "week", "frameId", "club", "Class")
 
 
 def write_wide_table_parquet(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
