@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from huddle.operators.summaries import variance_profile
+from huddle.operators.summaries import null_profile, variance_profile
 
 
 def complete(df: DataFrame, cols: Sequence[str] | None = None) -> Column:
@@ -35,6 +35,19 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
     return df.where(complete(df, cols))
 
 
+def drop_sparse_columns(
+    df: DataFrame, max_null_fraction: float = 0.6, markers: dict[str, str] | None = None
+) -> DataFrame:
+    """Drop columns whose missing fraction is strictly above the bound.
+
+    One aggregate measures every column; only the per-column fractions reach
+    the driver.  ``markers`` names text that also counts as missing.
+    """
+    profile = null_profile(df, df.columns, markers).where(F.col("null_fraction") > max_null_fraction)
+    sparse = {r["column"] for r in profile.select("column").collect()}
+    return df.select([F.col(f"`{c}`") for c in df.columns if c not in sparse])
+
+
 def low_variance_report(
     df: DataFrame, cols: Sequence[str], threshold: float = 0.0, exempt: Sequence[str] = ()
 ) -> DataFrame:

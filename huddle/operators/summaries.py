@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from huddle.operators.relational import attach_lookup
+
 
 def group_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows per group; NULL is a group."""
@@ -49,6 +51,22 @@ def top_groups(
     return top_k(counts, [F.desc("count"), F.asc_nulls_last(key)], k)
 
 
+def top_entities(
+    df: DataFrame,
+    key: str,
+    dim: DataFrame,
+    name_col: str,
+    where: Column | None = None,
+    k: int = 3,
+    distinct_on: Sequence[str] | None = None,
+) -> DataFrame:
+    """Top ``k`` entities by count as ``(key, name, count, rank)``; names come
+    from ``dim`` after the top ``k`` are chosen, NULL when absent."""
+    top = top_groups(df, key, where, k, distinct_on)
+    named = attach_lookup(top, dim, key, [name_col])
+    return named.select(key, name_col, "count", "rank")
+
+
 def class_balance(df: DataFrame, label: str = "Class") -> DataFrame:
     """Minority and majority label, their counts and the gap between them.
 

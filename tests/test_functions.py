@@ -135,3 +135,22 @@ def test_knn_impute_matches_brute_force(spark):
         want1 = f1 if f1 is not None else sum(r[4] for r in near) / len(near)
         want2 = f2 if f2 is not None else sum(r[5] for r in near) / len(near)
         assert got[(blk, i)] == (pytest.approx(want1), pytest.approx(want2))
+
+
+def test_drop_sparse_columns_operator(spark):
+    from huddle.operators.cleaning import drop_sparse_columns
+
+    rows = [(None if i < 6 else 1, None if i < 7 else 1, "NA" if i < 7 else "x") for i in range(10)]
+    df = spark.createDataFrame(rows, "six int, seven int, marked string")
+    assert drop_sparse_columns(df).columns == ["six", "marked"]
+    assert drop_sparse_columns(df, markers={"marked": "NA"}).columns == ["six"]
+
+
+def test_top_entities_names_after_ranking(spark):
+    from huddle.operators.summaries import top_entities
+
+    # Made up: five outcome rows over three players, one missing from the roster.
+    rows = spark.createDataFrame([(1,), (1,), (2,), (3,), (3,)], "nflId long")
+    roster = spark.createDataFrame([(1, "Ada"), (2, "Bo")], "nflId long, displayName string")
+    got = [tuple(r) for r in top_entities(rows, "nflId", roster, "displayName", k=2).orderBy("rank").collect()]
+    assert got == [(1, "Ada", 2, 1), (3, None, 2, 2)]
