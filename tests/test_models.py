@@ -52,3 +52,17 @@ def test_label_is_never_a_feature(spark):
     df = spark.createDataFrame([(1.0, 1)], "x double, Class int")
     with pytest.raises(ValueError):
         feature_pipeline(df, ["x", "Class"], k=1)
+
+
+def test_explained_variance_matches_numpy(spark, folder):
+    """Eigenvalues of the sample covariance of the 17 features over the
+    balanced train rows (copies included), computed in NumPy."""
+    import numpy as np
+
+    data = modelling.prepare(spark, folder)
+    matrix = data.train_features.select(*features.FEATURES).toPandas().to_numpy(dtype=float)
+    eig = np.sort(np.linalg.eigvalsh(np.cov(matrix, rowvar=False)))[::-1]
+    assert len(matrix) == modelling.balanced_training_rows(spark, folder).count()
+    got = modelling.pca_explained_variance(spark, folder).orderBy("component").collect()
+    assert [r["variance"] for r in got] == pytest.approx(list(eig[:10]), rel=1e-6)
+    assert [r["explained_ratio"] for r in got] == pytest.approx(list(eig[:10] / eig.sum()), rel=1e-6)
