@@ -11,6 +11,8 @@ which a cluster enables with ``spark.sql.streaming.stateStore.providerClass``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -200,18 +202,27 @@ def outcome_upsert_stream(
     )
 
 
-def latest_outcome_table(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """The newest committed version of the per-player table (optionally the
-    newest before version ``before``); empty before the first merge."""
-    empty = spark.createDataFrame([], "nflId bigint, made bigint, missed bigint")
+def outcome_table_versions(spark: SparkSession, table: str) -> list[int]:
+    """Committed versions of the per-player table, from the file listing
+    alone (no data is read); empty before the first merge."""
     try:
-        versions = spark.read.parquet(table)
-    except Exception as exc:  # no version written yet
+        files = spark.read.parquet(table).inputFiles()
+    except Exception as exc:  # nothing written yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return empty
+            return []
         raise
+    found = (re.search(r"/version=(\d+)/", f) for f in files)
+    return sorted({int(m.group(1)) for m in found if m})
+
+
+def latest_outcome_table(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """The newest committed version of the per-player table (optionally the
+    newest before version ``before``); empty before the first merge.  Only
+    that version's files are read."""
+    versions = outcome_table_versions(spark, table)
     if before is not None:
-        versions = versions.where(F.col("version") < before)
-    newest = versions.agg(F.max("version").alias("version"))
-    current = versions.join(F.broadcast(newest), "version", "left_semi")
-    return current.select("nflId", "made", "missed")
+        versions = [v for v in versions if v < before]
+    if not versions:
+        return spark.createDataFrame([], "nflId bigint, made bigint, missed bigint")
+    current = spark.read.parquet(f"{table.rstrip('/')}/version={versions[-1]}")
+    return current.select("nflId", F.col("made").cast("bigint"), F.col("missed").cast("bigint"))
