@@ -29,21 +29,26 @@ from pyspark.sql import functions as F
 
 from huddle.functions import derive_class, encode_binary
 
-# Row bound under which a join side may be broadcast.  The count behind the
-# check reads at most this many rows plus one.
+# Row bound under which a join side may be broadcast.  The check behind it
+# reads at most this many rows plus one.
 BROADCAST_MAX_ROWS = 200_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most one more."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Runs as an incremental take of ``max_rows + 1`` column-less rows: it
+    scans one partition first and more only while rows are missing, so a
+    large table is never read in full to answer the question.
+    """
+    return df.select().offset(max_rows).isEmpty()
 
 
 def small_tables(tables: Mapping[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, bool]:
     """Which tables have at most ``max_rows`` rows.
 
-    Each check reads at most ``max_rows + 1`` rows; the checks are
-    independent jobs and run concurrently.
+    Each check reads at most ``max_rows + 1`` rows (see :func:`has_at_most`);
+    the checks are independent jobs and run concurrently.
     """
     names = list(tables)
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
