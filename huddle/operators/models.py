@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import traceback
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,7 @@ from pyspark.ml.classification import (
     NaiveBayes,
     RandomForestClassifier,
 )
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -118,10 +120,6 @@ TRAINERS: dict[str, Callable] = {
     "kmeans": kmeans,
 }
 
-# Models whose score is a raw margin rather than a probability.
-MARGIN_MODELS = ("linear_svc",)
-
-
 def score_batch(model, df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Score rows: ``keep`` columns plus ``prediction`` (int) and ``score``.
 
@@ -148,17 +146,37 @@ class FittedModel:
     error: str | None
 
 
+def fit_one(name: str, train: DataFrame, trainers: Mapping[str, Callable] = TRAINERS, **kwargs) -> FittedModel:
+    """Fit one named model; a failure is recorded, not raised."""
+    start = time.perf_counter()
+    try:
+        model = trainers[name](train, **kwargs)
+        return FittedModel(name, model, time.perf_counter() - start, None)
+    except Exception as exc:  # a failing model keeps its row with the error text
+        detail = "".join(traceback.format_exception_only(type(exc), exc)).strip()
+        return FittedModel(name, None, None, detail[:2000])
+
+
+def run_parallel(fn: Callable, items: Sequence, parallelism: int = 1) -> list:
+    """``fn`` over ``items`` from up to ``parallelism`` driver threads, in order.
+
+    Each call submits its own Spark jobs, as ``CrossValidator(parallelism=...)``
+    does for model fits; threads inherit the caller's job group and local
+    properties.
+    """
+    if parallelism <= 1 or len(items) <= 1:
+        return [fn(item) for item in items]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
+        return list(pool.map(inheritable_thread_target(fn), items))
+
+
 def fit_all(
-    train: DataFrame, names: Sequence[str], trainers: Mapping[str, Callable] = TRAINERS, **kwargs
+    train: DataFrame,
+    names: Sequence[str],
+    trainers: Mapping[str, Callable] = TRAINERS,
+    parallelism: int = 1,
+    **kwargs,
 ) -> list[FittedModel]:
-    """Fit each named model; one failure is recorded and does not stop the rest."""
-    fitted = []
-    for name in names:
-        start = time.perf_counter()
-        try:
-            model = trainers[name](train, **kwargs)
-            fitted.append(FittedModel(name, model, time.perf_counter() - start, None))
-        except Exception as exc:  # a failing model keeps its row with the error text
-            detail = "".join(traceback.format_exception_only(type(exc), exc)).strip()
-            fitted.append(FittedModel(name, None, None, detail[:2000]))
-    return fitted
+    """Fit each named model, up to ``parallelism`` at a time; one failure is
+    recorded and does not stop the rest."""
+    return run_parallel(lambda name: fit_one(name, train, trainers, **kwargs), list(names), parallelism)

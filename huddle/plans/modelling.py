@@ -30,7 +30,15 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from huddle.functions import array_as_json, vector_as_array
 from huddle.operators import evaluation as ev
 from huddle.operators.features import explained_variance, feature_pipeline
-from huddle.operators.models import TRAINERS, ClusterClassifier, fit_all, score_batch
+from huddle.operators.models import (
+    TRAINERS,
+    ClusterClassifier,
+    FittedModel,
+    fit_all,
+    fit_one,
+    run_parallel,
+    score_batch,
+)
 from huddle.operators.sampling import oversample_minority
 from huddle.operators.summaries import mean_stddev_profile, preview_rows
 from huddle.plans.features import CLEAN_ROWS_CTE
@@ -185,22 +193,45 @@ COMPARE_SCHEMA = StructType(
 )
 
 
+# Models fitted and evaluated at the same time; each fit is a series of
+# small jobs, so running several keeps the cluster busy.
+PARALLEL_MODELS = 4
+
+
+def _metrics_row(fitted: FittedModel, data: TrainingData, columns: Sequence[str]) -> dict:
+    """Score the test rows with a fitted model and compute its metrics; a
+    fitting or scoring failure leaves NULL metrics and the error text."""
+    row = {"model": fitted.name, "error": fitted.error}
+    if fitted.model is not None:
+        try:
+            scored = score_batch(fitted.model, data.test, [*KEYS, LABEL])
+            m = evaluate_scored(scored, with_auc=not isinstance(fitted.model, ClusterClassifier))
+            row.update({c: m[c] for c in columns if c in m})
+        except Exception as exc:  # scoring failure: keep the row, record why
+            row["error"] = f"{type(exc).__name__}: {exc}"[:2000]
+    return row
+
+
+def evaluate_models(
+    data: TrainingData, names: Sequence[str], columns: Sequence[str], parallelism: int = PARALLEL_MODELS
+) -> tuple[list[FittedModel], list[dict]]:
+    """Fit, score and evaluate each named model on the prepared data."""
+
+    def one(name: str) -> tuple[FittedModel, dict]:
+        fitted = fit_one(name, data.train, features="pca_features", label=LABEL, seed=MODEL_SEED)
+        return fitted, _metrics_row(fitted, data, columns)
+
+    results = run_parallel(one, list(names), parallelism)
+    return [f for f, _ in results], [r for _, r in results]
+
+
 def compare_all_models(spark: SparkSession, data_dir: str, names: Sequence[str] = ALL_MODELS) -> DataFrame:
     """Eight classifiers on one split: accuracy, weighted precision, recall
     and F1, and AUC (none for k-means); a failing model keeps its row."""
     data = prepare(spark, data_dir)
-    out = []
-    for fitted in fit_all(data.train, names, features="pca_features", label=LABEL, seed=MODEL_SEED):
-        row = {"model": fitted.name, "error": fitted.error}
-        if fitted.model is not None:
-            try:
-                scored = score_batch(fitted.model, data.test, [*KEYS, LABEL])
-                m = evaluate_scored(scored, with_auc=not isinstance(fitted.model, ClusterClassifier))
-                row.update({c: m[c] for c in ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "auc")})
-            except Exception as exc:  # scoring failure: keep the row, record why
-                row["error"] = f"{type(exc).__name__}: {exc}"[:2000]
-        out.append(tuple(row.get(f.name) for f in COMPARE_SCHEMA.fields))
-    return spark.createDataFrame(out, COMPARE_SCHEMA)
+    columns = [f.name for f in COMPARE_SCHEMA.fields]
+    _, rows = evaluate_models(data, names, columns)
+    return spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], COMPARE_SCHEMA)
 
 
 REPORT_SCHEMA = StructType(
@@ -220,17 +251,9 @@ class ModelReport:
 def model_report_tables(spark: SparkSession, data_dir: str, names: Sequence[str] = MAIN_MODELS) -> ModelReport:
     """Held-out metrics of the four main models and their ranked inputs."""
     data = prepare(spark, data_dir)
-    fitted = fit_all(data.train, names, features="pca_features", label=LABEL, seed=MODEL_SEED)
-    rows = []
-    for f in fitted:
-        row = {"model": f.name, "error": f.error}
-        if f.model is not None:
-            try:
-                row.update(evaluate_scored(score_batch(f.model, data.test, [*KEYS, LABEL])))
-            except Exception as exc:  # scoring failure: keep the row, record why
-                row["error"] = f"{type(exc).__name__}: {exc}"[:2000]
-        rows.append(tuple(row.get(c.name) for c in REPORT_SCHEMA.fields))
-    metrics = spark.createDataFrame(rows, REPORT_SCHEMA)
+    columns = [f.name for f in REPORT_SCHEMA.fields]
+    fitted, rows = evaluate_models(data, names, columns)
+    metrics = spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], REPORT_SCHEMA)
     return ModelReport(metrics, importance_table(spark, data, [f for f in fitted if f.model is not None]))
 
 
@@ -283,7 +306,9 @@ def importance_table(spark: SparkSession, data: TrainingData, fitted) -> DataFra
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 input columns ranked by importance for each main model."""
     data = prepare(spark, data_dir)
-    fitted = fit_all(data.train, MAIN_MODELS, features="pca_features", label=LABEL, seed=MODEL_SEED)
+    fitted = fit_all(
+        data.train, MAIN_MODELS, parallelism=PARALLEL_MODELS, features="pca_features", label=LABEL, seed=MODEL_SEED
+    )
     return importance_table(spark, data, [f for f in fitted if f.model is not None])
 
 
