@@ -140,6 +140,16 @@ def miss_rate_by_box(spark: SparkSession, data_dir: str) -> DataFrame:
     return _made_missed(joined, ["defenders_in_box"]).select("defenders_in_box", "made", "missed", "miss_rate")
 
 
+def miss_rate_by_situation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Made and missed tackles and the miss rate by quarter and down of the
+    play, counting each outcome once (plays listed twice count once)."""
+    outcomes = tackle_outcomes(read_table(spark, data_dir, "tackles"))
+    plays = _one_per_key(read_table(spark, data_dir, "plays"), ["gameId", "playId"], ["quarter", "down"])
+    plays, _ = checked_broadcast(plays)
+    joined = outcomes.join(plays, ["gameId", "playId"])
+    return _made_missed(joined, ["quarter", "down"]).select("quarter", "down", "made", "missed", "miss_rate")
+
+
 def club_game_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won, lost and tied games and points for and against per club."""
     games = read_table(spark, data_dir, "games").distinct()
@@ -301,3 +311,14 @@ TACKLE_LEADERBOARDS_SQL = _BOARDS_SQL.format(wide=_WIDE_CTE, measure="COUNT(*)")
 TACKLE_LEADERBOARDS_BY_EVENT_SQL = _BOARDS_SQL.format(
     wide=_WIDE_CTE, measure="COUNT(DISTINCT (gameId, playId, nflId))"
 )
+
+MISS_RATE_BY_SITUATION_SQL = f"""
+WITH {_OUTCOMES_CTE},
+p AS (SELECT DISTINCT gameId, playId, quarter, down FROM plays)
+SELECT quarter, down,
+       CAST(SUM(CASE WHEN Class = 1 THEN 1 ELSE 0 END) AS BIGINT) AS made,
+       CAST(SUM(CASE WHEN Class = 0 THEN 1 ELSE 0 END) AS BIGINT) AS missed,
+       SUM(CASE WHEN Class = 0 THEN 1 ELSE 0 END) / COUNT(*) AS miss_rate
+FROM outcomes o JOIN p USING (gameId, playId)
+GROUP BY quarter, down
+"""

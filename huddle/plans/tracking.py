@@ -139,6 +139,20 @@ def tackler_speed_at_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("gameId", "playId", "nflId", "Class", "contact_frame", "s", "a")
 
 
+def contact_speed_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tackler speed and acceleration at first contact per roster position and
+    outcome: outcomes, outcomes with a tracked contact frame, and mean speed
+    and acceleration over those (unknown players form the NULL position)."""
+    at_contact = tackler_speed_at_contact(spark, data_dir)
+    with_pos = attach_lookup(at_contact, read_table(spark, data_dir, "players"), "nflId", ["position"])
+    return with_pos.groupBy("position", "Class").agg(
+        F.count(F.lit(1)).alias("outcomes"),
+        F.count("s").alias("measured"),
+        F.avg("s").alias("mean_speed"),
+        F.avg("a").alias("mean_acceleration"),
+    )
+
+
 def orphan_tackles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct tackle rows pointing to a missing play or to a player not
     tracked on that play, with the reason."""
@@ -290,3 +304,11 @@ APPROX_DISTINCT_PLAYERS_PER_CLUB_EXACT_SQL = """
 SELECT club, COUNT(DISTINCT nflId) AS players FROM tracking GROUP BY club
 """
 
+
+CONTACT_SPEED_BY_POSITION_SQL = f"""
+WITH c AS ({TACKLER_SPEED_AT_CONTACT_SQL})
+SELECT p.position, c.Class, COUNT(*) AS outcomes, COUNT(c.s) AS measured,
+       AVG(c.s) AS mean_speed, AVG(c.a) AS mean_acceleration
+FROM c LEFT JOIN players p USING (nflId)
+GROUP BY p.position, c.Class
+"""

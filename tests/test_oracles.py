@@ -16,6 +16,7 @@ CASES = [
     (leaderboards.position_miss_rates, leaderboards.POSITION_MISS_RATES_SQL),
     (leaderboards.miss_rate_by_box, leaderboards.MISS_RATE_BY_BOX_SQL),
     (leaderboards.club_game_records, leaderboards.CLUB_GAME_RECORDS_SQL),
+    (leaderboards.miss_rate_by_situation, leaderboards.MISS_RATE_BY_SITUATION_SQL),
     (leaderboards.player_max_speed_top10, leaderboards.PLAYER_MAX_SPEED_TOP10_SQL),
     (wide.write_wide_table_parquet, wide.WIDE_TABLE_ROWS_PER_WEEK_SQL),
     (tracking.tracking_quality_report, tracking.TRACKING_QUALITY_REPORT_SQL),
@@ -24,6 +25,7 @@ CASES = [
     (tracking.player_distance_per_game, tracking.PLAYER_DISTANCE_PER_GAME_SQL),
     (tracking.tackler_speed_at_contact, tracking.TACKLER_SPEED_AT_CONTACT_SQL),
     (tracking.orphan_tackles, tracking.ORPHAN_TACKLES_SQL),
+    (tracking.contact_speed_by_position, tracking.CONTACT_SPEED_BY_POSITION_SQL),
     (tracking.encode_play_direction, tracking.ENCODE_PLAY_DIRECTION_SQL),
     (tracking.ingest_tracking_weeks, tracking.INGEST_TRACKING_WEEKS_SQL),
     (sides.load_side_tables, sides.LOAD_SIDE_TABLES_SQL),
