@@ -176,10 +176,6 @@ def preview_predictions(spark: SparkSession, data_dir: str, n: int = 5) -> DataF
     return preview_rows(scored, [*KEYS, LABEL, "prediction"], KEYS, n)
 
 
-def _first_row(df: DataFrame) -> dict:
-    return df.first().asDict()
-
-
 def evaluate_scored(scored: DataFrame, with_auc: bool = True) -> dict:
     """Confusion counts, binary and weighted metrics and AUC of scored rows,
     as driver-side scalars (see :func:`huddle.operators.evaluation.evaluate_binary`)."""

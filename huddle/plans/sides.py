@@ -122,15 +122,6 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, max_null_fraction: f
     )
 
 
-def sparse_columns(df: DataFrame, max_null_fraction: float = 0.6, markers: dict[str, str] | None = None) -> list[str]:
-    """Names of columns whose missing fraction is strictly above the bound.
-
-    Runs one aggregate; only the per-column fractions reach the driver.
-    """
-    profile = null_profile(df, df.columns, markers).where(F.col("null_fraction") > max_null_fraction)
-    return [r["column"] for r in profile.select("column").collect()]
-
-
 def _plays_columns() -> list[str]:
     return [f.name for f in SCHEMAS["plays"].fields]
 

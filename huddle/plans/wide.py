@@ -41,7 +41,6 @@ from huddle.operators.relational import (
 from huddle.session import fresh_path
 from huddle.sources import load_tables, tracking_with_week, write_parquet
 
-FACT_KEYS = ("gameId", "playId", "nflId", "frameId")
 GAME_KEYS = ["gameId", "week"]
 PLAY_KEYS = ["gameId", "playId"]
 OUTCOME_KEYS = ["gameId", "nflId", "playId"]
