@@ -27,7 +27,7 @@ from pyspark.ml.classification import (
 )
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.functions import positive_probability
@@ -157,17 +157,18 @@ def fit_one(name: str, train: DataFrame, trainers: Mapping[str, Callable] = TRAI
         return FittedModel(name, None, None, detail[:2000])
 
 
-def run_parallel(fn: Callable, items: Sequence, parallelism: int = 1) -> list:
+def run_parallel(fn: Callable, items: Sequence, parallelism: int = 1, spark: SparkSession | None = None) -> list:
     """``fn`` over ``items`` from up to ``parallelism`` driver threads, in order.
 
     Each call submits its own Spark jobs, as ``CrossValidator(parallelism=...)``
-    does for model fits; threads inherit the caller's job group and local
-    properties.
+    does for model fits; threads inherit the caller's job group, local
+    properties and the tags of ``spark``.
     """
     if parallelism <= 1 or len(items) <= 1:
         return [fn(item) for item in items]
+    session = spark or SparkSession.getActiveSession()
     with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
-        return list(pool.map(inheritable_thread_target(fn), items))
+        return list(pool.map(inheritable_thread_target(session)(fn), items))
 
 
 def fit_all(
@@ -179,4 +180,6 @@ def fit_all(
 ) -> list[FittedModel]:
     """Fit each named model, up to ``parallelism`` at a time; one failure is
     recorded and does not stop the rest."""
-    return run_parallel(lambda name: fit_one(name, train, trainers, **kwargs), list(names), parallelism)
+    return run_parallel(
+        lambda name: fit_one(name, train, trainers, **kwargs), list(names), parallelism, train.sparkSession
+    )

@@ -217,7 +217,7 @@ def evaluate_models(
         fitted = fit_one(name, data.train, features="pca_features", label=LABEL, seed=MODEL_SEED)
         return fitted, _metrics_row(fitted, data, columns)
 
-    results = run_parallel(one, list(names), parallelism)
+    results = run_parallel(one, list(names), parallelism, data.train.sparkSession)
     return [f for f, _ in results], [r for _, r in results]
 
 
