@@ -106,7 +106,9 @@ def kmeans(train: DataFrame, features: str = "pca_features", label: str = "Class
         F.col("cluster").cast("int").alias("cluster"),
         F.when(F.col("n1") >= F.col("n0"), 1).otherwise(0).alias("_cluster_label"),
     )
-    return ClusterClassifier(model, labels)
+    # At most k rows: fixed now, so scoring never re-assigns the training rows.
+    fixed = train.sparkSession.createDataFrame(labels.collect(), labels.schema)
+    return ClusterClassifier(model, fixed)
 
 
 TRAINERS: dict[str, Callable] = {

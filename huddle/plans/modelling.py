@@ -68,6 +68,12 @@ class TrainingData:
         """Component loadings, features by components."""
         return self.pipeline.stages[-1].pc.toArray()
 
+    def release(self) -> None:
+        """Drop the cached training rows once the fits are done; later uses
+        recompute them from the written clean rows."""
+        self.train.unpersist()
+        self.train_features.unpersist()
+
 
 def clean_rows_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean feature rows with keys, written once as a Parquet table in the
@@ -98,7 +104,9 @@ def prepare(
     pipeline = feature_pipeline(train, FEATURES, k=k, scale=scale, label=LABEL)
     keep = [*KEYS, LABEL]
     train_p = pipeline.transform(train).select(*keep, "copy", "pca_features").persist(StorageLevel.MEMORY_AND_DISK)
-    test_p = pipeline.transform(test).select(*keep, "pca_features").persist(StorageLevel.MEMORY_AND_DISK)
+    # Test rows are read once per model and are cheap to recompute from the
+    # written clean rows, so they are not cached.
+    test_p = pipeline.transform(test).select(*keep, "pca_features")
     return TrainingData(train_p, test_p, pipeline, train)
 
 
@@ -117,6 +125,7 @@ def pca_explained_variance(spark: SparkSession, data_dir: str, k: int = COMPONEN
     totals = data.train_features.agg(*[F.var_samp(F.col(c)).alias(c) for c in FEATURES]).first()
     total = float(sum(v for v in totals if v is not None))
     rows = explained_variance(data.pipeline.stages[-1], total)
+    data.release()
     schema = StructType(
         [StructField("component", IntegerType()), StructField("variance", DoubleType()), StructField("explained_ratio", DoubleType())]
     )
@@ -127,6 +136,7 @@ def predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Fit model ``name`` on the prepared train rows and score the test rows."""
     data = prepare(spark, data_dir)
     model = TRAINERS[name](data.train, "pca_features", LABEL, MODEL_SEED)
+    data.release()
     return score_batch(model, data.test, [*KEYS, LABEL])
 
 
@@ -227,6 +237,7 @@ def compare_all_models(spark: SparkSession, data_dir: str, names: Sequence[str]
     data = prepare(spark, data_dir)
     columns = [f.name for f in COMPARE_SCHEMA.fields]
     _, rows = evaluate_models(data, names, columns)
+    data.release()
     return spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], COMPARE_SCHEMA)
 
 
@@ -250,7 +261,9 @@ def model_report_tables(spark: SparkSession, data_dir: str, names: Sequence[str]
     columns = [f.name for f in REPORT_SCHEMA.fields]
     fitted, rows = evaluate_models(data, names, columns)
     metrics = spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], REPORT_SCHEMA)
-    return ModelReport(metrics, importance_table(spark, data, [f for f in fitted if f.model is not None]))
+    importance = importance_table(spark, data, [f for f in fitted if f.model is not None])
+    data.release()
+    return ModelReport(metrics, importance)
 
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,7 +318,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = fit_all(
         data.train, MAIN_MODELS, parallelism=PARALLEL_MODELS, features="pca_features", label=LABEL, seed=MODEL_SEED
     )
-    return importance_table(spark, data, [f for f in fitted if f.model is not None])
+    table = importance_table(spark, data, [f for f in fitted if f.model is not None])
+    data.release()
+    return table
 
 
 EVALUATE_SCHEMA = StructType(
@@ -334,6 +349,7 @@ def evaluate_with_pca(
             (name, m["precision"], m["recall"], m["f1"], m["tn"], m["fp"], m["fn"], m["tp"], m["auc"],
              trained - start, done - trained, done - start)
         )
+    data.release()
     return spark.createDataFrame(rows, EVALUATE_SCHEMA)
 
 
