@@ -67,7 +67,7 @@ def drop_low_variance(
 ) -> DataFrame:
     """Keep exempt columns and those with variance above the threshold.
 
-    One aggregate decides; only the per-column verdicts reach the driver.
+    One aggregate decides; only the per-column decisions reach the driver.
     """
     report = low_variance_report(df, cols, threshold, exempt).collect()
     dropped = {r["column"] for r in report if not r["kept"]}

@@ -52,8 +52,8 @@ def small_tables(tables: Mapping[str, DataFrame], max_rows: int = BROADCAST_MAX_
     """
     names = list(tables)
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-        verdicts = pool.map(lambda n: has_at_most(tables[n], max_rows), names)
-        return dict(zip(names, verdicts))
+        answers = pool.map(lambda n: has_at_most(tables[n], max_rows), names)
+        return dict(zip(names, answers))
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:

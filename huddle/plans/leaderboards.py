@@ -260,7 +260,7 @@ SELECT club, COUNT(*) AS games,
 FROM s GROUP BY club
 """
 
-PLAYER_MAX_SPEED_TOP10_SQL = """
+FASTEST_PLAYERS_SQL = """
 WITH m AS (SELECT nflId, MAX(s) AS max_speed FROM tracking WHERE nflId IS NOT NULL GROUP BY nflId),
 r AS (SELECT CAST(ROW_NUMBER() OVER (ORDER BY max_speed DESC NULLS LAST, nflId) AS INT) AS rank, nflId, max_speed FROM m)
 SELECT r.rank, r.nflId, p.displayName, r.max_speed
