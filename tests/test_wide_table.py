@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from huddle.operators.relational import full_join
@@ -141,3 +143,28 @@ def test_full_join_renames_clashing_columns(spark):
     out = full_join(left, right, ["k"], suffix="_player")
     assert out.columns == ["k", "displayName", "displayName_player"]
     assert tuple(out.first()) == (1, "track", "roster")
+
+
+def test_full_join_matches_native_full_outer_join(spark):
+    """Random tables with NULL and repeated keys: the left-join-plus-unmatched
+    plan gives the rows of Spark's own FULL OUTER JOIN, on both the broadcast
+    and the shuffle path."""
+    key = st.one_of(st.none(), st.integers(0, 4))
+    rows = st.lists(st.tuples(key, key, st.integers(0, 9)), max_size=12)
+
+    @settings(max_examples=8, deadline=None)
+    @given(rows, rows)
+    def check(left_rows, right_rows):
+        left = spark.createDataFrame(left_rows, "a int, b int, l int")
+        right = spark.createDataFrame(right_rows, "a int, b int, r int")
+        left.createOrReplaceTempView("fj_left")
+        right.createOrReplaceTempView("fj_right")
+        want = spark.sql(
+            "SELECT coalesce(x.a, y.a) AS a, coalesce(x.b, y.b) AS b, x.l, y.r "
+            "FROM fj_left x FULL OUTER JOIN fj_right y ON x.a = y.a AND x.b = y.b"
+        ).collect()
+        for max_rows in (100, 0):
+            got = full_join(left, right, ["a", "b"], max_broadcast_rows=max_rows).collect()
+            assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+
+    check()
