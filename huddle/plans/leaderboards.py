@@ -150,6 +150,26 @@ def miss_rate_by_situation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _made_missed(joined, ["quarter", "down"]).select("quarter", "down", "made", "missed", "miss_rate")
 
 
+def ball_carrier_elusiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Made and missed tackles against each ball carrier and the share missed,
+    counting each outcome once (plays listed twice count once); the carrier's
+    name is the one the play records."""
+    outcomes = tackle_outcomes(read_table(spark, data_dir, "tackles"))
+    plays = _one_per_key(
+        read_table(spark, data_dir, "plays"), ["gameId", "playId"], ["ballCarrierId", "ballCarrierDisplayName"]
+    )
+    plays, _ = checked_broadcast(plays)
+    joined = outcomes.join(plays, ["gameId", "playId"])
+    made, missed = F.count_if(F.col("Class") == 1), F.count_if(F.col("Class") == 0)
+    out = joined.groupBy("ballCarrierId").agg(
+        F.min("ballCarrierDisplayName").alias("ballCarrierDisplayName"),
+        made.alias("made"),
+        missed.alias("missed"),
+    )
+    rate = F.try_divide(F.col("missed"), F.col("made") + F.col("missed")).cast("double")
+    return out.select("ballCarrierId", "ballCarrierDisplayName", "made", "missed", rate.alias("miss_rate"))
+
+
 def club_game_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won, lost and tied games and points for and against per club."""
     games = read_table(spark, data_dir, "games").distinct()
@@ -322,3 +342,14 @@ SELECT quarter, down,
 FROM outcomes o JOIN p USING (gameId, playId)
 GROUP BY quarter, down
 """
+
+BALL_CARRIER_ELUSIVENESS_SQL = f"""
+WITH {_OUTCOMES_CTE},
+p AS (SELECT DISTINCT gameId, playId, ballCarrierId, ballCarrierDisplayName FROM plays)
+SELECT ballCarrierId, MIN(ballCarrierDisplayName) AS ballCarrierDisplayName,
+       CAST(SUM(CASE WHEN Class = 1 THEN 1 ELSE 0 END) AS BIGINT) AS made,
+       CAST(SUM(CASE WHEN Class = 0 THEN 1 ELSE 0 END) AS BIGINT) AS missed,
+       SUM(CASE WHEN Class = 0 THEN 1 ELSE 0 END) / COUNT(*) AS miss_rate
+FROM outcomes o JOIN p USING (gameId, playId)
+GROUP BY ballCarrierId
+"""

@@ -17,6 +17,7 @@ CASES = [
     (leaderboards.miss_rate_by_box, leaderboards.MISS_RATE_BY_BOX_SQL),
     (leaderboards.club_game_records, leaderboards.CLUB_GAME_RECORDS_SQL),
     (leaderboards.miss_rate_by_situation, leaderboards.MISS_RATE_BY_SITUATION_SQL),
+    (leaderboards.ball_carrier_elusiveness, leaderboards.BALL_CARRIER_ELUSIVENESS_SQL),
     (leaderboards.player_max_speed_top10, leaderboards.FASTEST_PLAYERS_SQL),
     (wide.write_wide_table_parquet, wide.WIDE_TABLE_ROWS_PER_WEEK_SQL),
     (tracking.tracking_quality_report, tracking.TRACKING_QUALITY_REPORT_SQL),
