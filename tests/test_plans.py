@@ -50,3 +50,16 @@ def test_labelled_rows_skip_unmatched_parts(spark, data_root):
     wide_df = wide.wide_table(features.load_tables(spark, f"{data_root}/sf0.001"))
     plan = _plan(wide_df.where("Class IS NOT NULL").select("club", "Class"))
     assert plan.count("tracking.parquet") == 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [tracking.tracking_dedup, tracking.tracking_quality_report, tracking.player_distance_per_game, tracking.play_durations],
+    ids=lambda j: j.__name__,
+)
+def test_dedup_and_audits_use_hash_aggregation(spark, data_root, job):
+    """Repeats collapse in hash aggregates with map-side combining, never in
+    the sort-based fallback that string payloads of first() would force."""
+    plan = _plan(job(spark, f"{data_root}/sf0.001"))
+    assert "HashAggregate" in plan
+    assert "SortAggregate" not in plan
