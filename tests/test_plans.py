@@ -63,3 +63,12 @@ def test_dedup_and_audits_use_hash_aggregation(spark, data_root, job):
     plan = _plan(job(spark, f"{data_root}/sf0.001"))
     assert "HashAggregate" in plan
     assert "SortAggregate" not in plan
+
+
+def test_clean_rows_never_shuffle_tracking_when_sides_are_small(spark, data_root):
+    """With every side proven small, the feature rows are one pass over
+    tracking with broadcast joins: no shuffle at all."""
+    rows = features.clean_feature_rows(spark, f"{data_root}/sf0.001")
+    plan = _plan(rows)
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
