@@ -243,7 +243,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> Da
 
 
 def cut_benchmark(found: DataFrame) -> DataFrame:
-    """Remove the found spans from the texts; text becomes null where no word is left.
+    """Remove the found spans from the texts, and the texts of which no word is left.
 
     found: the result of find_benchmark, of which row and the new text are returned.
     """
@@ -265,7 +265,8 @@ def cut_benchmark(found: DataFrame) -> DataFrame:
                 new[int(hit[i])] = b"".join(kept).decode() if covered < found["n_words"] else None
             if new:
                 texts = pa.array([new.get(i, x) for i, x in enumerate(texts.to_pylist())], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("row"), texts], names=["row", "text"])
+            left = pa.RecordBatch.from_arrays([batch.column("row"), texts], names=["row", "text"])
+            yield left.filter(pa.array([new.get(i, "") is not None for i in range(batch.num_rows)], pa.bool_()))
 
     return found.mapInArrow(cut, f"row {found.schema['row'].dataType.simpleString()}, text string")
 

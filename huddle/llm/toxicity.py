@@ -177,15 +177,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return ToxicityModel(chosen, weights, base)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Score every text: doc_id, score."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
+    """Score every text: row (struct of the kept columns), score."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(shared.value.scores(batch.column("text")))], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(shared.value.scores(batch.column("text")))], names=["row", "score"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(score, "doc_id long, score double")
+    rows = docs.select(F.struct(*keep).alias("row"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, score double")
 
 
 def fit_on_folder(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -196,5 +197,5 @@ def fit_on_folder(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; held_out marks those whose labels were not learnt from."""
-    scored = score_toxicity(spark.read.parquet(table_path(data_dir, "documents")), fit_on_folder(spark, data_dir))
-    return scored.select("doc_id", in_fold(F.col("doc_id"), 4, 2).alias("held_out"), "score", (F.col("score") >= PREDICTED_FROM).cast("int").alias("predicted"))
+    scored = score_toxicity(spark.read.parquet(table_path(data_dir, "documents")), fit_on_folder(spark, data_dir), ["doc_id"])
+    return scored.select("row.doc_id", in_fold(F.col("row.doc_id"), 4, 2).alias("held_out"), "score", (F.col("score") >= PREDICTED_FROM).cast("int").alias("predicted"))
