@@ -201,7 +201,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     shared = written(keys.join(sizes, "key"), "buckets")
     centrality = shared.groupBy("node").agg(F.sum("size").alias("centrality"))
-    sets = written(multisets(docs.join(centrality.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")), "multisets")
+    # These ids grow with the documents, so they are never broadcast.
+    compared = centrality.select(F.col("node").alias("doc_id")).hint("merge")
+    sets = written(multisets(docs.join(compared, "doc_id", "left_semi")), "multisets")
     # A document with several texts is compared by one of them here; its texts are linked below.
     sets = sets.groupBy("node").agg(F.max_by(F.struct("shingles", "counts"), F.length("shingles")).alias("x")).select("node", "x.*")
     waiting = shared.join(centrality, "node").select("key", "node", "centrality", F.col("node").alias("label"))
