@@ -98,11 +98,11 @@ def keyed_hash(seed: int | str, *cols: ColumnOrName) -> Column:
     The first eight hexadecimal digits of the MD5 digest read as an unsigned
     integer.  It depends only on the row's values, so samples and splits built
     on it do not change with partitioning, and any engine with MD5 can
-    reproduce it.
+    reproduce it.  A NULL part is hashed as the text ``NULL``.
     """
     parts: list[Column] = [F.lit(str(seed))]
     for c in cols:
-        parts += [F.lit(":"), _col(c).cast("string")]
+        parts += [F.lit(":"), F.coalesce(_col(c).cast("string"), F.lit("NULL"))]
     return F.conv(F.substring(F.md5(F.concat(*parts)), 1, 8), 16, 10).cast("bigint")
 
 

@@ -127,6 +127,8 @@ def knn_impute(
         *[cell[g].alias(f"_rc_{g}") for g in grid_cols],
     )
     pending = recipients.join(extent, "_blk", "left")
+    # A row without a place on the grid has no near cells, so its block is searched whole.
+    placed = reduce(operator.and_, [F.col(f"_rc_{g}").isNotNull() for g in grid_cols], F.lit(True))
 
     def covered(radius: Column) -> Column:
         """The searched cells hold every donor of the row's block."""
@@ -136,7 +138,7 @@ def knn_impute(
             (F.col(f"_rc_{g}") - radius <= F.col(f"_lo_{g}")) & (F.col(f"_rc_{g}") + radius >= F.col(f"_hi_{g}"))
             for g in grid_cols
         ]
-        return F.col("_lo_" + grid_cols[0]).isNull() | reduce(operator.and_, inside)
+        return F.col("_lo_" + grid_cols[0]).isNull() | ~placed | reduce(operator.and_, inside)
 
     done_parts = []
     radius, rounds = 0, 0
@@ -147,8 +149,8 @@ def knn_impute(
         # to where the row's block has donors.
         cells = pending.where(F.col("_lo_" + grid_cols[0]).isNotNull()) if grid_cols else pending
         for g in grid_cols:
-            lo = F.greatest(F.col(f"_rc_{g}") - r, F.col(f"_lo_{g}"))
-            hi = F.least(F.col(f"_rc_{g}") + r, F.col(f"_hi_{g}"))
+            lo = F.when(placed, F.greatest(F.col(f"_rc_{g}") - r, F.col(f"_lo_{g}"))).otherwise(F.col(f"_lo_{g}"))
+            hi = F.when(placed, F.least(F.col(f"_rc_{g}") + r, F.col(f"_hi_{g}"))).otherwise(F.col(f"_hi_{g}"))
             cells = cells.withColumn(f"_c_{g}", F.explode(F.sequence(lo, hi)))
         pairs = cells.join(donors, ["_blk", *[f"_c_{g}" for g in grid_cols]])
         terms = [

@@ -10,7 +10,7 @@ gets its running sums in parallel, plus an offset from the per-range totals
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer, QuantileDiscretizer
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -166,14 +166,11 @@ def area_under_roc(df: DataFrame, score: str = "score", label: str = "Class", ra
 
 def area_under_roc_binned(df: DataFrame, score: str = "score", label: str = "Class", bins: int = 1000) -> DataFrame:
     """Approximate AUC with scores grouped into at most ``bins`` bins of
-    consecutive values (equal-count quantile bins); a bin counts as one tied
-    score.  Per-bin totals are a table of at most ``bins`` rows."""
-    counts = score_counts(df, score, label)
-    binned = (
-        QuantileDiscretizer(numBuckets=bins, inputCol="score", outputCol="_bin", relativeError=0.0001)
-        .fit(counts)
-        .transform(counts)
-    )
+    consecutive values and about equal numbers of rows; a bin counts as one tied
+    score.  NULL when a class is absent."""
+    cum = cumulative_counts(score_counts(df, score, label))
+    above = F.col("cum_pos") + F.col("cum_neg") - F.col("pos") - F.col("neg")
+    binned = cum.withColumn("_bin", -F.floor(above * bins / (F.col("P") + F.col("N"))))
     per_bin = binned.groupBy("_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     higher = Window.orderBy(F.desc("_bin")).rowsBetween(Window.unboundedPreceding, -1)
     above = per_bin.withColumn("_above", F.coalesce(F.sum("pos").over(higher), F.lit(0)))

@@ -20,7 +20,6 @@ never matching) but plans better at scale:
 from __future__ import annotations
 
 import operator
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -29,37 +28,29 @@ from pyspark.sql import functions as F
 
 from huddle.functions import derive_class, encode_binary
 
-# Row bound under which a join side may be broadcast.  The check behind it
-# reads at most this many rows plus one.
-BROADCAST_MAX_ROWS = 200_000
+# Size in bytes up to which a join side is broadcast.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def is_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when the optimizer's size estimate is at most ``max_bytes``.
 
-    Runs as an incremental take of ``max_rows + 1`` column-less rows: it
-    scans one partition first and more only while rows are missing, so a
-    large table is never read in full to answer the question.
+    The estimate comes from file sizes and the columns read, so no job runs.
+    Tables of unknown size count as large; Spark may still broadcast them at run
+    time, once it has measured them.
     """
-    return df.select().offset(max_rows).isEmpty()
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= max_bytes
 
 
-def small_tables(tables: Mapping[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, bool]:
-    """Which tables have at most ``max_rows`` rows.
-
-    Each check reads at most ``max_rows + 1`` rows (see :func:`has_at_most`);
-    the checks are independent jobs and run concurrently.
-    """
-    names = list(tables)
-    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-        answers = pool.map(lambda n: has_at_most(tables[n], max_rows), names)
-        return dict(zip(names, answers))
+def small_tables(tables: Mapping[str, DataFrame], max_bytes: int = BROADCAST_MAX_BYTES) -> dict[str, bool]:
+    """Which tables are small (see :func:`is_small`)."""
+    return {name: is_small(df, max_bytes) for name, df in tables.items()}
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """``broadcast(df)`` when its row count is proven within ``max_rows``,
-    else ``df`` unchanged, so the join falls back to a shuffle."""
-    if has_at_most(df, max_rows):
+def checked_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> tuple[DataFrame, bool]:
+    """``broadcast(df)`` when it is small, else ``df`` unchanged, so that Spark
+    chooses the join."""
+    if is_small(df, max_bytes):
         return F.broadcast(df), True
     return df, False
 
@@ -76,7 +67,7 @@ def full_join(
     keys: Sequence[str],
     suffix: str = "_right",
     left_keys: DataFrame | None = None,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
     right_small: bool | None = None,
 ) -> DataFrame:
     """Full outer equi-join on same-named ``keys``.
@@ -97,14 +88,14 @@ def full_join(
         right = right.withColumnsRenamed({c: f"{c}{suffix}" for c in clash})
 
     if right_small is None:
-        small_right, is_small = checked_broadcast(right, max_broadcast_rows)
+        small_right, right_is_small = checked_broadcast(right, max_broadcast_bytes)
     else:
-        small_right, is_small = (F.broadcast(right) if right_small else right), right_small
+        small_right, right_is_small = (F.broadcast(right) if right_small else right), right_small
     matched = left.join(small_right, keys, "left")
 
     if left_keys is None:
         left_keys = left.select(*keys)
-    unmatched = unmatched_rows(right, keys, left_keys, is_small)
+    unmatched = unmatched_rows(right, keys, left_keys, right_is_small)
 
     return matched.unionByName(pad_columns(unmatched, matched))
 
@@ -143,14 +134,14 @@ def attach_lookup(
     dim: DataFrame,
     key: str | Sequence[str],
     cols: Sequence[str],
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Left-join display columns of a dimension; unmatched rows keep NULLs.
 
     The dimension is broadcast only when its size is proven small.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    side, _ = checked_broadcast(dim.select(*keys, *cols), max_broadcast_rows)
+    side, _ = checked_broadcast(dim.select(*keys, *cols), max_broadcast_bytes)
     return df.join(side, keys, "left")
 
 

@@ -266,10 +266,18 @@ def model_report_tables(spark: SparkSession, data_dir: str, names: Sequence[str]
     return ModelReport(metrics, importance)
 
 
-def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Held-out metrics of logistic regression, random forest, decision tree
-    and linear SVM on one split."""
-    return model_report_tables(spark, data_dir).metrics
+    and linear SVM on one split.
+
+    The metrics and, beside them, each model's ranked inputs are written as
+    Parquet under ``out_path`` (``metrics`` and ``importance``).
+    """
+    path = out_path or fresh_path(spark, "model_report")
+    report = model_report_tables(spark, data_dir)
+    report.importance.write.mode("overwrite").parquet(f"{path}/importance")
+    report.metrics.write.mode("overwrite").parquet(f"{path}/metrics")
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{path}/metrics")
 
 
 IMPORTANCE_SCHEMA = StructType(
@@ -338,6 +346,7 @@ def evaluate_with_pca(
     recall, F1, confusion counts and AUC, with measured fit and evaluation
     seconds."""
     data = prepare(spark, data_dir, k=k, oversample=False)
+    data.train.count()  # fills the cache, so that no model's clock covers the projection
     rows = []
     for name in names:
         start = time.perf_counter()

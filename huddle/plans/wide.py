@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.operators.relational import (
-    BROADCAST_MAX_ROWS,
+    BROADCAST_MAX_BYTES,
     derive_label,
     full_join,
     pad_columns,
@@ -86,7 +86,7 @@ def _narrow(tables: dict[str, DataFrame], columns: Sequence[str] | None) -> dict
 def wide_table(
     tables: dict[str, DataFrame],
     label: bool = True,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Build the wide table from the five input tables (see module doc).
@@ -100,7 +100,7 @@ def wide_table(
     games, plays = tables["games"], tables["plays"]
     small = small_tables(
         {"games": games, "plays": plays, "players": tables["players"], "tackles": tables["tackles"]},
-        max_broadcast_rows,
+        max_broadcast_bytes,
     )
     outcomes = players_and_outcomes(tables["players"], tables["tackles"], small["players"])
     outcomes = outcomes.withColumnsRenamed(
@@ -129,18 +129,6 @@ def wide_table(
     return derive_label(wide) if label else wide
 
 
-def wide_column_names(tables: dict[str, DataFrame], label: bool = True) -> list[str]:
-    """Names of the full wide table's columns, from the input schemas alone."""
-    fact = [c for c in tables["tracking"].columns if c != "source_file"] + ["week"]
-    names = list(dict.fromkeys(fact + tables["games"].columns + tables["plays"].columns))
-    outcome = tables["tackles"].columns + [c for c in tables["players"].columns if c != "nflId"]
-    outcome = [f"{c}{PLAYER_SUFFIX}" if c not in OUTCOME_KEYS and c in fact else c for c in outcome]
-    names = list(dict.fromkeys(names + outcome))
-    if label:
-        names = [c for c in names if c not in ("tackle", "pff_missedTackle")] + ["Class"]
-    return names
-
-
 def labelled_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wide-table row with its keys, week, frame, club and label."""
     wide = wide_table(load_tables(spark, data_dir), columns=["frameId", "club"])

@@ -3,19 +3,22 @@ per-player outcome table kept current by merging new tackle outcomes.
 
 All three read files from a landing folder with a declared schema.  Runs use
 the available-now trigger: each run processes what has landed and stops, and
-the next run resumes from the checkpoint.  Lateness: rows may arrive in the
-next week's file, so event-time state is kept for ``LATENESS`` (eight days
-plus margin).  Larger state is best served by the RocksDB state store,
+the next run resumes from the checkpoint.  The per-minute counts keep event-time
+state for ``LATENESS``, as rows may arrive in the next week's file (eight days
+plus margin); the ingest keeps none and takes rows of any age.  Larger state is best served by the RocksDB state store,
 which a cluster enables with ``spark.sql.streaming.stateStore.providerClass``.
 """
 
 from __future__ import annotations
 
+import operator
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from huddle.functions import derive_class, parse_number, week_from_file
 from huddle.sources.schemas import TACKLES, TRACKING
@@ -54,42 +57,57 @@ def _tracking_stream(spark: SparkSession, landing: str, files_per_batch: int | N
 
 
 def tracking_ingest_stream(
-    spark: SparkSession,
-    landing: str,
-    table: str,
-    checkpoint: str,
-    files_per_batch: int | None = 1,
-    lateness: str = LATENESS,
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Append newly landed tracking files to a week-partitioned Parquet table.
+    """Add newly landed tracking files to a Parquet table partitioned by week.
 
-    A row whose (gameId, playId, nflId, frameId) was already ingested is
-    dropped, even when it comes in a later file; keys are remembered for
-    ``lateness`` of event time.  The file sink and the checkpoint make the
-    output exactly-once across restarts.
+    Every distinct frame is stored once, in whatever order files arrive and
+    however old they are: a batch leaves out the keys that the table already
+    holds from other batches.  Rows are written under the batch's id and replace
+    those of an earlier attempt at it, so a restart neither loses nor repeats any.
     """
-    stream = _tracking_stream(spark, landing, files_per_batch)
-    fresh = stream.withWatermark("_event_time", lateness).dropDuplicatesWithinWatermark(FRAME_KEYS)
-    typed = fresh.withColumns(
-        {
-            "o": parse_number("o", "double"),
-            "dir": parse_number("dir", "double"),
-            "week": week_from_file("source_file"),
-        }
-    ).select(*INGEST_COLUMNS)
+    keys = FRAME_KEYS
+    schema = StructType([TRACKING[c] for c in keys])
+    # An empty write makes the folder, so that the first batch can read it.
+    spark.createDataFrame([], schema).write.mode("append").parquet(table)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        typed = batch.dropDuplicates(keys).withColumns(
+            {
+                "o": parse_number("o", "double"),
+                "dir": parse_number("dir", "double"),
+                "week": week_from_file("source_file"),
+            }
+        ).select(*INGEST_COLUMNS)
+        stored = batch.sparkSession.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(table)
+        stored = stored.where(F.col("batch") != batch_id).select(*[F.col(c).alias(f"_{c}") for c in keys])
+        # The ball has no nflId, so NULL must match NULL.
+        same = reduce(operator.and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
+        (
+            typed.join(stored, same, "left_anti")
+            .withColumn("batch", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("week", "batch")
+            .parquet(table)
+        )
+
+    reader = spark.readStream.schema(TRACKING)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return (
-        typed.writeStream.format("parquet")
+        reader.parquet(landing)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
-        .partitionBy("week")
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(table)
+        .start()
     )
 
 
 def read_ingested_tracking(spark: SparkSession, table: str) -> DataFrame:
     """The ingested table as committed by the stream."""
-    return spark.read.parquet(table).select(*INGEST_COLUMNS[:-1], F.col("week").cast("bigint"))
+    types = {f.name: f for f in TRACKING.fields} | {c: StructField(c, DoubleType()) for c in ("o", "dir")} | {"week": StructField("week", LongType())}
+    return spark.read.schema(StructType([types[c] for c in INGEST_COLUMNS])).parquet(table).select(*INGEST_COLUMNS)
 
 
 def frames_per_minute_stream(
@@ -97,7 +115,7 @@ def frames_per_minute_stream(
     landing: str,
     table: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     lateness: str = LATENESS,
 ) -> StreamingQuery:
     """Count tracking rows per game in tumbling one-minute event-time windows.
@@ -152,7 +170,7 @@ def outcome_upsert_stream(
     landing: str,
     table: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Merge newly landed tackle outcomes into a per-player table.
 

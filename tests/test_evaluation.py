@@ -96,3 +96,15 @@ def test_rank_by_magnitude(spark):
     df = spark.createDataFrame([("a", -5.0), ("b", 1.0), ("c", 3.0), ("d", 1.0)], "feature string, importance double")
     out = {r["feature"]: (r["rank"], r["position"]) for r in ev.rank_by_magnitude(df, "importance", "feature", k=1).collect()}
     assert out == {"a": (1, "top"), "c": (2, None), "b": (3, None), "d": (4, "bottom")}
+
+
+def test_binned_auc_follows_rows_not_scores(spark):
+    """Most rows on two neighbouring scores among many rare ones keep their order."""
+    rows = [(1, 0.51)] * 900 + [(0, 0.5)] * 900 + [(i % 2, i / 4000) for i in range(4000)]
+    df = spark.createDataFrame(rows, "Class int, score double")
+    exact, binned = (f(df).first()["auc"] for f in (ev.area_under_roc, ev.area_under_roc_binned))
+    assert abs(exact - binned) <= 0.005
+
+
+def test_binned_auc_without_rows_is_null(spark):
+    assert ev.area_under_roc_binned(spark.createDataFrame([], "Class int, score double")).first()["auc"] is None

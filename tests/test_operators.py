@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from huddle.operators.cleaning import knn_impute
 from huddle.functions import vector_as_array
 from huddle.operators import relational as rel
 from huddle.operators.features import assemble_features, fit_pca, standardize
@@ -60,3 +61,11 @@ def test_vector_pipeline_pieces(spark):
     assert pca.explainedVariance.toArray()[0] > 0.99
     with pytest.raises(ValueError):
         assemble_features(df, ["a", "Class"])
+
+
+def test_knn_fills_rows_without_a_grid_value(spark):
+    """A row whose grid column is NULL is compared with all donors of its block."""
+    rows = [(1, i, float(i), float(10 * i)) for i in range(1, 9)] + [(1, 20, None, None), (1, 21, 8.0, None)]
+    df = spark.createDataFrame(rows, "g int, id int, x double, v double")
+    got = {r["id"]: r["v"] for r in knn_impute(df, "g", "id", ["x"], ["v"], k=2, grid_cols=["x"], width=1.0).collect()}
+    assert got[20] == 15.0 and got[21] == 75.0

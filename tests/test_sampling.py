@@ -58,3 +58,10 @@ def test_oversampling_follows_copy_rule(spark):
     # Same result whatever the partitioning.
     again = oversample_minority(df.repartition(5), "Class", keys=keys, seed=42)
     assert _collect(out) == _collect(again)
+
+
+def test_oversampling_keeps_rows_with_null_keys(spark):
+    rows = [(1, None, 1), (1, 2, 1), (None, 3, 1), (None, None, 0), (2, 5, 0)]
+    df = spark.createDataFrame(rows, "gameId bigint, nflId bigint, Class int")
+    out = oversample_minority(df, "Class", keys=["gameId", "nflId"])
+    assert sorted(map(repr, out.where("copy = 0").drop("copy").collect())) == sorted(map(repr, df.collect()))

@@ -76,9 +76,9 @@ def tables(spark):
     }
 
 
-@pytest.mark.parametrize("max_rows", [200_000, 0], ids=["broadcast", "shuffle"])
-def test_wide_rows_and_labels(tables, max_rows):
-    wide = wide_table(tables, max_broadcast_rows=max_rows)
+@pytest.mark.parametrize("max_bytes", [1 << 63, 0], ids=["broadcast", "shuffle"])
+def test_wide_rows_and_labels(tables, max_bytes):
+    wide = wide_table(tables, max_broadcast_bytes=max_bytes)
     assert wide.count() == 13
     labels = {r["Class"]: r["n"] for r in wide.groupBy("Class").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert labels == {1: 7, 0: 2, None: 4}
@@ -128,8 +128,8 @@ def test_boards_by_event_flip_order(tables):
 def test_full_join_keys_coalesce_and_null_keys_never_match(spark):
     left = spark.createDataFrame([(1, "a"), (None, "n"), (2, "b"), (2, "b2")], "k int, l string")
     right = spark.createDataFrame([(2, "x"), (3, "y"), (None, "z")], "k int, r string")
-    for max_rows in (10, 0):
-        got = sorted(map(tuple, full_join(left, right, ["k"], max_broadcast_rows=max_rows).collect()), key=repr)
+    for max_bytes in (1 << 63, 0):
+        got = sorted(map(tuple, full_join(left, right, ["k"], max_broadcast_bytes=max_bytes).collect()), key=repr)
         want = sorted(
             [(1, "a", None), (None, "n", None), (2, "b", "x"), (2, "b2", "x"), (3, None, "y"), (None, None, "z")],
             key=repr,
@@ -163,8 +163,8 @@ def test_full_join_matches_native_full_outer_join(spark):
             "SELECT coalesce(x.a, y.a) AS a, coalesce(x.b, y.b) AS b, x.l, y.r "
             "FROM fj_left x FULL OUTER JOIN fj_right y ON x.a = y.a AND x.b = y.b"
         ).collect()
-        for max_rows in (100, 0):
-            got = full_join(left, right, ["a", "b"], max_broadcast_rows=max_rows).collect()
+        for max_bytes in (1 << 63, 0):
+            got = full_join(left, right, ["a", "b"], max_broadcast_bytes=max_bytes).collect()
             assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
 
     check()
