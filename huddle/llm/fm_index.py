@@ -208,8 +208,8 @@ def search_shard(texts: pa.Array, windows: Windows, earlier: list[dict | None])
     found = [{"n_words": int(n), "hits": old["hits"] if old else [], "items": old["items"] if old else []} for n, old in zip(np.diff(words.bounds), earlier, strict=True)]
     by_text = np.argsort(text, kind="stable")
     text, first, after, item = text[by_text], (first - words.bounds[text])[by_text], (first + length - words.bounds[text])[by_text], item[by_text]
-    starts = np.flatnonzero(np.append(True, np.diff(text) != 0)) if len(text) else text
-    for a, b in zip(starts, np.append(starts[1:], len(text)), strict=True):
+    edges = np.append(np.flatnonzero(np.append(True, np.diff(text) != 0)), len(text)) if len(text) else text
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
         own = found[text[a]]
         spans = [*((x["first"], x["after"]) for x in own["hits"]), *zip(first[a:b].tolist(), after[a:b].tolist(), strict=True)]
         own["hits"] = [{"first": x, "after": y} for x, y in merged(spans)]

@@ -59,7 +59,7 @@ def canonical_lines(text: Column) -> Column:
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for other, usual in EQUAL_SPELLINGS:
         text = F.replace(text, F.lit(other), F.lit(usual))
-    return F.transform(F.split(text, "\n"), F.trim)
+    return F.transform(F.split(text, "\n"), lambda line: F.trim(line))
 
 
 def digest(lines: Column) -> Column:

@@ -37,13 +37,13 @@ ASSIGNED_WORDS = ("passw", "secret", "token", "api")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 TOKENS = byte_table(LETTERS + DIGITS + "+/_.=-", lower=False)
-WINDOW, STEPS, RATE, SHRINKING = 32, 120, 2.0, 1e-3
+WINDOW, STEPS, RATE, SHRINKING = 16, 120, 2.0, 1e-3
 CHAIN = 512
 
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 NAMING_WORDS = ("password", "passwd", "pass", "secret", "token", "api", "key", "apikey", "api_key", "credential", "auth", "bearer", "private", "access", "pwd")
 #: Own shapes, then a naming word before or after, then features of the text.
-SHAPES, TEXT_FEATURES = 12, 2
+SHAPES, TEXT_FEATURES = 11, 2
 
 
 def base_spans(text: str) -> list[tuple[int, int, str]]:
@@ -65,11 +65,11 @@ def token_shapes(vocabulary: pa.Array) -> np.ndarray:
     length = np.diff(offsets)
     share = lambda mask: sums_by_text(mask.astype(np.int64), offsets) / np.maximum(length, 1)
     digit, upper, lower = (data >= 48) & (data <= 57), (data >= 65) & (data <= 90), (data >= 97) & (data <= 122)
-    digits, uppers, lowers, hexes = share(digit), share(upper), share(lower), share(digit | (data >= 97) & (data <= 102))
+    digits, uppers, lowers = share(digit), share(upper), share(lower)
     turns = share(np.append(False, digit[1:] != digit[:-1])) if len(data) else digits
     long, mixture = length >= 16, (digits > 0) & (uppers + lowers > 0)
     named = np.fromiter((x.lower().strip(b".=-_/+") in NAMES for x in vocabulary.to_pylist()), bool, len(vocabulary))
-    columns = [np.ones(len(length)), length >= 6, length >= 12, long, length >= 24, mixture, mixture & long, (hexes == 1) & long & mixture, (uppers > 0) & (lowers > 0) & (digits > 0) & long, (uppers + digits == 1) & mixture & long, turns > 0.2, share(data >= 128) > 0, named]
+    columns = [np.ones(len(length)), length >= 6, length >= 12, long, length >= 24, mixture, mixture & long, (uppers > 0) & (lowers > 0) & (digits > 0) & long, (uppers + digits == 1) & mixture & long, turns > 0.2, share(data >= 128) > 0, named]
     return np.column_stack(columns).astype(float)
 
 
@@ -201,9 +201,11 @@ def fit_secrets(docs: DataFrame) -> Field:
             if not len(words.codes):
                 continue
             tags, features = tag_texts(batch.column("text"), words), token_features(words)
-            # Of each text, the windows with a secret and the first one.
-            count = np.diff(words.bounds) // WINDOW
-            starts = np.repeat(words.bounds[:-1], count) + WINDOW * (np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count))
+            # Of each text that fills a window, the windows with a secret and the first one; the last ends with the text.
+            size = np.diff(words.bounds)
+            count = np.where(size >= WINDOW, -(-size // WINDOW), 0)
+            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            starts = np.minimum(np.repeat(words.bounds[:-1], count) + WINDOW * nth, np.repeat(words.bounds[1:], count) - WINDOW)
             at = starts[:, None] + np.arange(WINDOW)
             at = at[tags[at].any(axis=1) | np.isin(starts, words.bounds[:-1])]
             rows = [pa.array([x.astype("<f4").tobytes() for x in features[at]], pa.binary()), pa.array([x.astype("i1").tobytes() for x in tags[at]], pa.binary())]
