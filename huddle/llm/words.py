@@ -15,7 +15,7 @@ import pyarrow as pa
 import xxhash
 
 #: Text bytes handled at once; bounds a task's memory whatever the batch size.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 
 def byte_table(kept: str, lower: bool = True, beyond_ascii: bool = True) -> np.ndarray:
