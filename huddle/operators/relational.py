@@ -150,26 +150,6 @@ def union_all(dfs: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
-def add_constant(df: DataFrame, name: str, value: object) -> DataFrame:
-    """Add or replace a literal column."""
-    return df.withColumn(name, F.lit(value))
-
-
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Project by name."""
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop by name; unknown names are ignored."""
-    return df.drop(*cols)
-
-
-def filter_equal(df: DataFrame, col: str, value: object) -> DataFrame:
-    """Rows whose column equals ``value``."""
-    return df.where(F.col(col) == F.lit(value))
-
-
 def exclude_value(df: DataFrame, col: str, value: object) -> DataFrame:
     """Rows whose column differs from ``value``; NULL rows are removed too."""
     return df.where(F.col(col) != F.lit(value))
@@ -180,12 +160,6 @@ def filter_any(df: DataFrame, predicates: Sequence[Column]) -> DataFrame:
     return df.where(reduce(operator.or_, predicates))
 
 
-def filter_all(df: DataFrame, predicates: Sequence[Column | str]) -> DataFrame:
-    """Rows where every predicate (a Column or SQL text) is true."""
-    cols = [F.expr(p) if isinstance(p, str) else p for p in predicates]
-    return df.where(reduce(operator.and_, cols))
-
-
 def derive_label(
     df: DataFrame,
     made: str = "tackle",

@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 from huddle.operators.relational import attach_lookup
 
 
-def group_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows per group; NULL is a group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int, partition_by: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered 1..k, per partition.
 
@@ -137,12 +132,6 @@ def mean_stddev_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def extreme_row(df: DataFrame, by: str, ascending: bool = True, tie_key: Sequence[str] = ()) -> DataFrame:
-    """The row with the smallest (or largest) value of ``by``; ties by key."""
-    first = F.asc_nulls_last(by) if ascending else F.desc_nulls_last(by)
-    return df.orderBy(first, *[F.asc(k) for k in tie_key]).limit(1)
-
-
 def preview_rows(df: DataFrame, cols: Sequence[str], order_by: Sequence[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in key order, numbered from 1."""
     order = [F.asc_nulls_first(c) for c in order_by]

@@ -16,6 +16,8 @@ test can be split by play; the label is never a feature.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -33,7 +35,7 @@ from huddle.operators.relational import exclude_value
 from huddle.operators.sampling import keyed_split_column, sample_with_replacement
 from huddle.operators.summaries import class_balance as class_balance_of
 from huddle.operators.summaries import mean_stddev_profile, variance_profile
-from huddle.plans.wide import wide_table
+from huddle.plans.wide import tracked_outcomes, wide_table
 from huddle.session import fresh_path
 from huddle.sources import load_tables, write_csv
 
@@ -69,10 +71,12 @@ FEATURE_TABLE_SCHEMA = StructType(
 )
 
 
-def typed_features() -> list:
-    """Feature expressions of the typed stage, in table order."""
+def typed_features(features: Sequence[str] = FEATURES) -> list:
+    """Expressions of the named features in the typed stage, in table order."""
     cols = []
     for name, dtype in FEATURE_TYPES:
+        if name not in features:
+            continue
         if name == "playDirection":
             cols.append(encode_binary("playDirection", "left").alias(name))
         elif name in PARSED:
@@ -82,68 +86,68 @@ def typed_features() -> list:
     return cols
 
 
-def clean_rows(wide: DataFrame, keys: list[str] = KEYS) -> DataFrame:
-    """Stages 3 to 5 on the labelled wide table, keeping ``keys`` beside the
-    17 features and the label.  One row per surviving wide row."""
+def clean_rows(wide: DataFrame, keys: Sequence[str] = KEYS, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Stages 3 to 5 on labelled rows, keeping ``keys`` beside the features and
+    the label.  One row per surviving row; only the named features must be present."""
     penalty_ok = exclude_value(wide, "playNullifiedByPenalty", "Y")
-    typed = penalty_ok.select(*keys, *typed_features(), F.col(LABEL))
-    return typed.where(complete(typed, [*FEATURES, LABEL]))
+    typed = penalty_ok.select(*keys, *typed_features(features), F.col(LABEL))
+    return typed.where(complete(typed, [*features, LABEL]))
 
 
 # Wide-table columns the clean rows are computed from.
 SOURCE_COLUMNS = ["frameId", "playNullifiedByPenalty", *FEATURES]
 
 
-def clean_feature_rows(spark: SparkSession, data_dir: str, keys: list[str] = KEYS) -> DataFrame:
+def clean_feature_rows(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = KEYS, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """The clean feature rows of the tables in ``data_dir``, with keys."""
-    return clean_rows(wide_table(load_tables(spark, data_dir), columns=SOURCE_COLUMNS), keys)
+    return clean_rows(tracked_outcomes(load_tables(spark, data_dir), SOURCE_COLUMNS), keys, features)
 
 
-def stage_counts(wide: DataFrame) -> DataFrame:
-    """Rows and columns after each cleaning stage of the labelled wide table.
+def stage_counts(tables: dict[str, DataFrame], whole: DataFrame) -> DataFrame:
+    """Rows and columns after each cleaning stage; ``whole`` is the last stage's rows.
 
-    The columns are those of the frames that the stages build; the rows come
-    from one aggregate over the wide table.
+    The columns are those of the frames that the stages build.  For the rows
+    before completeness only keys and the penalty flag matter, so the frames of a
+    player, play and file are counted first and the joins carry the counts.
     """
-    penalty = F.col("playNullifiedByPenalty")
-    kept = wide.select(penalty, *FEATURES, LABEL)
-    typed = wide.select(*typed_features(), F.col(LABEL))
-    flagged = wide.select(penalty, *typed_features(), F.col(LABEL))
-    penalty_ok = F.coalesce(penalty != "Y", F.lit(False))
-    counts = flagged.agg(
-        F.count(F.lit(1)).alias("all"),
-        F.count_if(penalty_ok).alias("valid"),
-        F.count_if(penalty_ok & complete(flagged, typed.columns)).alias("whole"),
+    wide = wide_table(tables, columns=SOURCE_COLUMNS)
+    kept = len(["playNullifiedByPenalty", *FEATURES, LABEL])
+    frames = tables["tracking"].groupBy("gameId", "playId", "nflId", "source_file").agg(F.count(F.lit(1)).alias("_frames"))
+    counted = wide_table({**tables, "tracking": frames}, columns=["_frames", "playNullifiedByPenalty"])
+    n = F.coalesce("_frames", F.lit(1))
+    counts = counted.agg(
+        F.coalesce(F.sum(n), F.lit(0)).alias("labelled"),
+        F.coalesce(F.sum(F.when(F.col("playNullifiedByPenalty") != "Y", n)), F.lit(0)).alias("valid"),
+    )
+    early = counts.selectExpr(
+        f"""stack(4, 1, 'labelled', labelled, {len(wide.columns)}, 2, 'first_drop', labelled, {kept},
+            3, 'penalty', valid, {kept}, 4, 'typed', valid, {kept - 1}) AS (stage_no, stage, rows, columns)"""
     )
-    stages = [("labelled", "all", wide), ("first_drop", "all", kept), ("penalty", "valid", kept), ("typed", "valid", typed), ("complete", "whole", typed)]
-    parts = ", ".join(f"{i}, '{name}', {rows}, {len(df.columns)}" for i, (name, rows, df) in enumerate(stages, 1))
-    out = counts.selectExpr(f"stack(5, {parts}) AS (stage_no, stage, rows, columns)")
-    return out.select(
-        F.col("stage_no").cast("int"), "stage", F.col("rows").cast("bigint"), F.col("columns").cast("int")
+    last = whole.agg(F.count(F.lit(1)).alias("rows")).selectExpr(
+        "5 AS stage_no", "'complete' AS stage", "rows", f"{kept - 1} AS columns"
     )
+    return early.unionByName(last)
 
 
 def clean_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts after each of the five cleaning stages."""
-    return stage_counts(wide_table(load_tables(spark, data_dir), columns=SOURCE_COLUMNS))
-
-
-def write_feature_table(wide: DataFrame, out_path: str) -> DataFrame:
-    """Write the 18 feature-table columns as headed CSV (overwriting) and,
-    beside it under ``<out_path>_stages``, the rows and columns after each
-    cleaning stage as an audit of where rows are lost.  Returns the audit."""
-    write_csv(clean_rows(wide, keys=[]), out_path)
-    report = stage_counts(wide)
-    write_csv(report.coalesce(1), f"{out_path}_stages")
-    return report
+    return stage_counts(load_tables(spark, data_dir), clean_feature_rows(spark, data_dir, keys=[]))
 
 
 def clean_feature_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Build the feature table, write it and its stage audit as headed CSV,
-    and return the table as written (read back with its declared schema)."""
+    """Build the feature table, write it as headed CSV (overwriting) and return it
+    as written (read back with its declared schema).
+
+    Beside it, under ``<out_path>_stages``, lie the rows and columns after each
+    cleaning stage, as an audit of where rows are lost.
+    """
     path = out_path or fresh_path(spark, "clean_feature_table")
-    write_feature_table(wide_table(load_tables(spark, data_dir), columns=SOURCE_COLUMNS), path)
-    return spark.read.schema(FEATURE_TABLE_SCHEMA).option("header", True).csv(path)
+    write_csv(clean_feature_rows(spark, data_dir, keys=[]), path)
+    table = spark.read.schema(FEATURE_TABLE_SCHEMA).option("header", True).csv(path)
+    write_csv(stage_counts(load_tables(spark, data_dir), table), f"{path}_stages")
+    return table
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ playId, nflId, frameId) are copies, so repeats are detected on those keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from huddle.functions import encode_binary, parse_number, week_from_file
@@ -22,6 +22,7 @@ from huddle.sources import as_text, read_table, write_parquet
 from huddle.sources.schemas import MISSING_MARKER
 
 FRAME_KEYS = ["gameId", "playId", "nflId", "frameId"]
+FRAMES_PER_SECOND = 10
 
 
 def game_weeks(games: DataFrame) -> DataFrame:
@@ -59,6 +60,27 @@ def tracking_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekly_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of repeated and late rows per weekly delivery and their change from
+    the nearest earlier week, to watch feed quality over a season.
+
+    Rows of files without a week in their name form the NULL week, which has no
+    earlier one.
+    """
+    files = tracking_quality_report(spark, data_dir)
+    weeks = files.groupBy(week_from_file("source_file").cast("int").alias("week")).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("rows", "repeated_rows", "late_rows")]
+    )
+    rates = weeks.withColumns(
+        {"repeat_rate": F.col("repeated_rows") / F.col("rows"), "late_rate": F.col("late_rows") / F.col("rows")}
+    )
+    # One row per week by now, so the window is small.
+    before = Window.partitionBy(F.col("week").isNull()).orderBy("week")
+    return rates.withColumns(
+        {f"{c}_change": F.col(c) - F.lag(c).over(before) for c in ("repeat_rate", "late_rate")}
+    )
+
+
 def tracking_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per tracked entity and frame, repeats removed, with the week
     of the delivery file and the week of the game."""
@@ -139,6 +161,49 @@ def tackler_speed_at_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("gameId", "playId", "nflId", "Class", "contact_frame", "s", "a")
 
 
+def pursuit_to_ball_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every labelled tackle outcome, the defender's distance to the ball
+    carrier at the snap, at first contact and at its smallest, and the yards per
+    second by which it shrank from snap to contact.
+
+    A distance is NULL where either player has no row in that frame.
+    """
+    play = ["gameId", "playId"]
+    tracking = read_table(spark, data_dir, "tracking")
+    outcomes = tackle_outcomes(read_table(spark, data_dir, "tackles"))
+    carriers = read_table(spark, data_dir, "plays").select(*play, F.col("ballCarrierId").alias("carrier_id")).distinct()
+    chases = outcomes.join(carriers, play, "left")
+
+    def first_frame(event: str):
+        return F.min(F.when(F.col("event") == event, F.col("frameId")))
+
+    moments = tracking.where(F.col("event").isin("ball_snap", "first_contact")).groupBy(*play).agg(
+        first_frame("ball_snap").alias("snap"), first_frame("first_contact").alias("contact")
+    )
+    # Two or three of a play's 23 tracked entities matter; the rest go before any shuffle.
+    wanted, _ = checked_broadcast(outcomes.select(*play, "nflId").union(carriers).distinct())
+    places = tracking.select(*FRAME_KEYS, "x", "y").join(wanted, [*play, "nflId"], "left_semi").distinct()
+    carried = places.select(*play, "frameId", F.col("nflId").alias("carrier_id"), F.col("x").alias("cx"), F.col("y").alias("cy"))
+    pairs = chases.select(*play, "nflId", "carrier_id").distinct()
+    gap = F.hypot(F.col("x") - F.col("cx"), F.col("y") - F.col("cy"))
+    gaps = (
+        pairs.join(places, [*play, "nflId"])
+        .join(carried, [*play, "carrier_id", "frameId"])
+        .join(moments, play, "left")
+        .groupBy(*play, "nflId", "carrier_id", "snap", "contact")
+        .agg(
+            F.max(F.when(F.col("frameId") == F.col("snap"), gap)).alias("snap_gap"),
+            F.max(F.when(F.col("frameId") == F.col("contact"), gap)).alias("contact_gap"),
+            F.min(gap).alias("closest_gap"),
+        )
+    )
+    frames = F.col("contact") - F.col("snap")
+    speed = F.when(frames > 0, (F.col("snap_gap") - F.col("contact_gap")) * FRAMES_PER_SECOND / frames)
+    return chases.join(gaps, [*play, "nflId", "carrier_id"], "left").select(
+        *play, "nflId", "Class", "carrier_id", "snap_gap", "contact_gap", "closest_gap", speed.alias("closing_speed")
+    )
+
+
 def contact_speed_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tackler speed and acceleration at first contact per roster position and
     outcome: outcomes, outcomes with a tracked contact frame, and mean speed
@@ -312,3 +377,41 @@ SELECT p.position, c.Class, COUNT(*) AS outcomes, COUNT(c.s) AS measured,
 FROM c LEFT JOIN players p USING (nflId)
 GROUP BY p.position, c.Class
 """
+
+WEEKLY_QUALITY_TREND_SQL = f"""
+WITH f AS ({TRACKING_QUALITY_REPORT_SQL}), w AS (
+  SELECT CAST({_week_sql('source_file')} AS INT) AS week, CAST(SUM(rows) AS BIGINT) AS rows,
+         CAST(SUM(repeated_rows) AS BIGINT) AS repeated_rows, CAST(SUM(COALESCE(late_rows, 0)) AS BIGINT) AS late_rows
+  FROM f GROUP BY 1
+), r AS (SELECT *, repeated_rows / rows AS repeat_rate, late_rows / rows AS late_rate FROM w)
+SELECT *, repeat_rate - LAG(repeat_rate) OVER (ORDER BY week) AS repeat_rate_change,
+       late_rate - LAG(late_rate) OVER (ORDER BY week) AS late_rate_change
+FROM r
+"""
+
+PURSUIT_TO_BALL_CARRIER_SQL = """
+WITH o AS (
+  SELECT DISTINCT gameId, playId, nflId,
+         CASE WHEN tackle = 1 THEN 1 WHEN pff_missedTackle = 1 THEN 0 END AS Class
+  FROM tackles WHERE tackle = 1 OR pff_missedTackle = 1
+), p AS (SELECT DISTINCT gameId, playId, ballCarrierId AS carrier_id FROM plays),
+e AS (
+  SELECT gameId, playId, MIN(frameId) FILTER (event = 'ball_snap') AS snap,
+         MIN(frameId) FILTER (event = 'first_contact') AS contact
+  FROM tracking GROUP BY ALL
+), t AS (SELECT DISTINCT gameId, playId, nflId, frameId, x, y FROM tracking),
+g AS (
+  SELECT o.gameId, o.playId, o.nflId, o.Class, p.carrier_id, a.frameId, e.snap, e.contact,
+         sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS gap
+  FROM o LEFT JOIN p USING (gameId, playId) LEFT JOIN e USING (gameId, playId)
+  LEFT JOIN t a ON a.gameId = o.gameId AND a.playId = o.playId AND a.nflId = o.nflId
+  LEFT JOIN t b ON b.gameId = o.gameId AND b.playId = o.playId AND b.nflId = p.carrier_id AND b.frameId = a.frameId
+), s AS (
+  SELECT gameId, playId, nflId, Class, carrier_id, snap, contact, MAX(gap) FILTER (frameId = snap) AS snap_gap,
+         MAX(gap) FILTER (frameId = contact) AS contact_gap, MIN(gap) AS closest_gap
+  FROM g GROUP BY ALL
+)
+SELECT gameId, playId, nflId, Class, carrier_id, snap_gap, contact_gap, closest_gap,
+       CASE WHEN contact > snap THEN (snap_gap - contact_gap) * 10 / (contact - snap) END AS closing_speed
+FROM s
+"""

@@ -129,6 +129,40 @@ def wide_table(
     return derive_label(wide) if label else wide
 
 
+def tracked_outcomes(
+    tables: dict[str, DataFrame],
+    columns: Sequence[str],
+    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
+) -> DataFrame:
+    """The wide-table rows that hold a frame, its play and a labelled outcome.
+
+    They are the rows that :func:`wide_table` gives after such a filter, repeats
+    included, without roster columns.  Small sides are broadcast, so tracking is
+    not shuffled.  Otherwise outcomes and plays are joined first and tracking
+    is shuffled once, on its player and play; a game listed several times for the
+    week of a row's file then repeats that row by a count instead of by a join.
+    """
+    tables = _narrow(tables, columns)
+    fact = tracking_fact(tables["tracking"])
+    games, plays = tables["games"].select(*GAME_KEYS), tables["plays"]
+    outcomes = derive_label(tables["tackles"]).where(F.col("Class").isNotNull())
+    small = small_tables({"games": games, "plays": plays, "outcomes": outcomes}, max_broadcast_bytes)
+    if all(small.values()):
+        return (
+            fact.join(F.broadcast(games), GAME_KEYS, "left")
+            .join(F.broadcast(plays), PLAY_KEYS)
+            .join(F.broadcast(outcomes), OUTCOME_KEYS)
+        )
+    listed = (
+        games.dropna().groupBy(*GAME_KEYS).agg(F.count(F.lit(1)).cast("int").alias("n"))
+        .groupBy("gameId").agg(F.map_from_entries(F.collect_list(F.struct("week", "n"))).alias("_listed"))
+    )
+    sides = outcomes.join(plays, PLAY_KEYS).join(listed, "gameId", "left")
+    copies = F.coalesce(F.try_element_at("_listed", F.col("week")), F.lit(1))
+    rows = fact.join(sides, OUTCOME_KEYS)
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy", "_listed")
+
+
 def labelled_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wide-table row with its keys, week, frame, club and label."""
     wide = wide_table(load_tables(spark, data_dir), columns=["frameId", "club"])

@@ -10,7 +10,6 @@ from huddle.functions import vector_as_array
 from huddle.operators import relational as rel
 from huddle.operators.features import assemble_features, fit_pca, standardize
 from huddle.operators.sampling import train_test_split
-from huddle.operators.summaries import extreme_row, group_count
 
 
 @pytest.fixture(scope="module")
@@ -21,12 +20,7 @@ def df(spark):
 
 
 def test_projection_and_filters(df):
-    assert rel.add_constant(df, "week", 5).select("week").distinct().first()[0] == 5
-    assert rel.select_columns(df, ["club", "id"]).columns == ["club", "id"]
-    assert rel.drop_columns(df, ["num", "missing"]).columns == ["id", "club"]
-    assert rel.filter_equal(df, "club", "AAA").count() == 2
     assert rel.exclude_value(df, "club", "AAA").count() == 1  # the NULL club goes too
-    assert rel.filter_all(df, [F.col("id") > 1, "club IS NOT NULL"]).count() == 2
     assert rel.union_all([df, df, df]).count() == 12
 
 
@@ -37,12 +31,6 @@ def test_casts_and_encoding(df):
     assert [r["club"] for r in enc] == [0, 0, 1, 1]
 
 
-def test_group_count_and_extreme_row(df):
-    counts = {r["club"]: r["count"] for r in group_count(df, ["club"]).collect()}
-    assert counts == {"AAA": 2, "BBB": 1, None: 1}
-    assert extreme_row(df, "id", ascending=False).first()["id"] == 4
-
-
 def test_native_split_is_complete(spark):
     rows = spark.range(200).persist()
     train, test = train_test_split(rows)

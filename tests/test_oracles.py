@@ -27,6 +27,8 @@ CASES = [
     (tracking.tackler_speed_at_contact, tracking.TACKLER_SPEED_AT_CONTACT_SQL),
     (tracking.orphan_tackles, tracking.ORPHAN_TACKLES_SQL),
     (tracking.contact_speed_by_position, tracking.CONTACT_SPEED_BY_POSITION_SQL),
+    (tracking.weekly_quality_trend, tracking.WEEKLY_QUALITY_TREND_SQL),
+    (tracking.pursuit_to_ball_carrier, tracking.PURSUIT_TO_BALL_CARRIER_SQL),
     (tracking.encode_play_direction, tracking.ENCODE_PLAY_DIRECTION_SQL),
     (tracking.ingest_tracking_weeks, tracking.INGEST_TRACKING_WEEKS_SQL),
     (sides.load_side_tables, sides.LOAD_SIDE_TABLES_SQL),

@@ -72,3 +72,32 @@ def test_clean_rows_never_shuffle_tracking_when_sides_are_small(spark, data_root
     plan = _plan(rows)
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+
+def test_large_sides_shuffle_tracking_once(spark, data_root):
+    """When no side may be broadcast, tracking is shuffled once, and the rows are
+    those of the joins of small sides."""
+    tables = features.load_tables(spark, f"{data_root}/odd")
+    broadcast = features.clean_rows(wide.tracked_outcomes(tables, features.SOURCE_COLUMNS))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        shuffled = features.clean_rows(wide.tracked_outcomes(tables, features.SOURCE_COLUMNS, max_broadcast_bytes=0))
+        plan = shuffled._jdf.queryExecution().sparkPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join" in line]
+        on_tracking = [j for j in joins if "nflId" in j]
+        assert len(on_tracking) == 1 and not any("Broadcast" in j for j in joins)
+        rows = sorted(map(repr, shuffled.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert rows and rows == sorted(map(repr, broadcast.collect()))
+
+
+def test_repeated_games_repeat_rows_on_both_join_paths(spark, data_root):
+    tables = features.load_tables(spark, f"{data_root}/sf0.001")
+    tables["games"] = tables["games"].unionByName(tables["games"])
+    counts = {
+        features.clean_rows(wide.tracked_outcomes(tables, features.SOURCE_COLUMNS, size)).count() for size in (0, 64 << 20)
+    }
+    once = features.clean_feature_rows(spark, f"{data_root}/sf0.001").count()
+    assert len(counts) == 1 and once < counts.pop() <= 2 * once
