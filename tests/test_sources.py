@@ -10,7 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from huddle.sources import as_text, read_csv, read_csv_text, read_tagged, write_csv, write_parquet
-from huddle.sources.schemas import PLAYS, TRACKING_FILE
+from huddle.plans.leaderboards import tackle_leaderboards
+from huddle.sources import read_table
+from huddle.sources.schemas import PLAYS, SCHEMAS, TRACKING_FILE
+from huddle.sources.season import import_season
 
 HEADER = [f.name for f in TRACKING_FILE.fields]
 
@@ -72,3 +75,44 @@ def test_writers(spark):
 def test_as_text_keeps_nulls(spark):
     df = spark.createDataFrame([(None, 1.25)], "a string, b double")
     assert tuple(as_text(df).first()) == (None, "1.25")
+
+
+def test_season_import_equals_the_tables_delivered(spark, data_root):
+    """Tables written as CSV by pandas come back equal, apart from empty text."""
+    folder, out = tempfile.mkdtemp(prefix="delivery-"), tempfile.mkdtemp(prefix="season-")
+    source = f"{data_root}/odd"
+    given = {}
+    for name in SCHEMAS:
+        table = read_table(spark, source, name)
+        given[name] = table.replace("", None)
+        # Exact text of every value: pandas would print 64-bit integers with gaps as decimals.
+        rows = as_text(table).toPandas()
+        groups = rows.groupby("source_file") if name == "tracking" else [(f"{name}.csv", rows)]
+        for file, part in groups:
+            part.drop(columns="source_file", errors="ignore").to_csv(os.path.join(folder, file), index=False)
+    receipt = import_season(spark, folder, out).collect()
+    assert len(receipt) == sum(len(s.fields) for s in SCHEMAS.values())
+    for name, table in given.items():
+        stored = read_table(spark, out, name)
+        assert stored.exceptAll(table).isEmpty() and table.exceptAll(stored).isEmpty(), name
+    boards = [sorted(map(repr, tackle_leaderboards(spark, d).collect())) for d in (source, out)]
+    assert boards[0] == boards[1]
+
+
+def test_season_import_keeps_unusual_text(spark):
+    """Made-up plays with commas, quotes, line breaks, accents and outer spaces."""
+    folder, out = tempfile.mkdtemp(prefix="delivery-"), tempfile.mkdtemp(prefix="season-")
+    texts = ['a, "b"', "two\nlines", "  outer ", "Zoë \\", "NA", '"', ""]
+    for name, schema in SCHEMAS.items():
+        file = "tracking_week_3.csv" if name == "tracking" else f"{name}.csv"
+        header = [f.name for f in schema.fields if f.name != "source_file"]
+        with open(os.path.join(folder, file), "w", newline="", encoding="utf-8") as fh:
+            w = csv.writer(fh, lineterminator="\n")
+            w.writerow(header)
+            if name == "plays":
+                w.writerows([i if h == "playId" else t if h == "playDescription" else "" for h in header] for i, t in enumerate(texts))
+    receipt = {(r["table"], r["column"]): tuple(r)[2:] for r in import_season(spark, folder, out).collect()}
+    stored = read_table(spark, out, "plays").orderBy("playId").select("playDescription").collect()
+    assert [r[0] for r in stored] == [*texts[:-1], None]
+    assert receipt["plays", "playDescription"] == (7, 1, 6)
+    assert receipt["tracking", "x"] == (0, 0, 0)
