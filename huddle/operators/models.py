@@ -60,10 +60,17 @@ def linear_svc(train: DataFrame, features: str = "pca_features", label: str = "C
     return LinearSVC(featuresCol=features, labelCol=label, maxIter=100, threshold=0.0).fit(train)
 
 
-def gradient_boosted_trees(train: DataFrame, features: str = "pca_features", label: str = "Class", seed: int = SEED):
+def gradient_boosted_trees(
+    train: DataFrame,
+    features: str = "pca_features",
+    label: str = "Class",
+    seed: int = SEED,
+    depth: int = 5,
+    rounds: int = 20,
+):
     """Gradient-boosted trees: 20 rounds, depth at most 5, step 0.1."""
     return GBTClassifier(
-        featuresCol=features, labelCol=label, maxIter=20, maxDepth=5, stepSize=0.1, seed=seed
+        featuresCol=features, labelCol=label, maxIter=rounds, maxDepth=depth, stepSize=0.1, seed=seed
     ).fit(train)
 
 
@@ -156,7 +163,7 @@ def fit_one(name: str, train: DataFrame, trainers: Mapping[str, Callable] = TRAI
         return FittedModel(name, model, time.perf_counter() - start, None)
     except Exception as exc:  # a failing model keeps its row with the error text
         detail = "".join(traceback.format_exception_only(type(exc), exc)).strip()
-        return FittedModel(name, None, None, detail[:2000])
+        return FittedModel(name, None, None, detail)
 
 
 def run_parallel(fn: Callable, items: Sequence, parallelism: int = 1, spark: SparkSession | None = None) -> list:

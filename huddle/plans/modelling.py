@@ -75,7 +75,7 @@ class TrainingData:
         self.train_features.unpersist()
 
 
-def clean_rows_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_rows_checkpointed(spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """Clean feature rows with keys, written once as a Parquet table in the
     shared folder and read back.
 
@@ -85,15 +85,20 @@ def clean_rows_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
     so the iterative fits get partitions sized to the data.
     """
     path = fresh_path(spark, "clean_rows")
-    clean_feature_rows(spark, data_dir).write.mode("overwrite").parquet(path)
+    clean_feature_rows(spark, data_dir, features=features).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def prepare(
-    spark: SparkSession, data_dir: str, k: int = COMPONENTS, oversample: bool = True, scale: bool = False
+    spark: SparkSession, data_dir: str, k: int = COMPONENTS, oversample: bool = True, scale: bool = False,
+    clean: DataFrame | None = None,
 ) -> TrainingData:
-    """Split, balance, and fit the projection on train only (see module doc)."""
-    rows = split_rows(clean_rows_checkpointed(spark, data_dir), SPLIT_SEED)
+    """Split, balance, and fit the projection on train only (see module doc).
+
+    ``clean`` takes rows that :func:`clean_rows_checkpointed` has already written, so
+    that several models share them.
+    """
+    rows = split_rows(clean_rows_checkpointed(spark, data_dir) if clean is None else clean, SPLIT_SEED)
     train = rows.where(F.col("split") == "train").drop("split")
     test = rows.where(F.col("split") == "test").drop("split")
     if oversample:
@@ -132,9 +137,9 @@ def pca_explained_variance(spark: SparkSession, data_dir: str, k: int = COMPONEN
     return spark.createDataFrame(rows, schema)
 
 
-def predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def predictions(spark: SparkSession, data_dir: str, name: str, clean: DataFrame | None = None) -> DataFrame:
     """Fit model ``name`` on the prepared train rows and score the test rows."""
-    data = prepare(spark, data_dir)
+    data = prepare(spark, data_dir, clean=clean)
     model = TRAINERS[name](data.train, "pca_features", LABEL, MODEL_SEED)
     data.release()
     return score_batch(model, data.test, [*KEYS, LABEL])
@@ -214,7 +219,7 @@ def _metrics_row(fitted: FittedModel, data: TrainingData, columns: Sequence[str]
             m = evaluate_scored(scored, with_auc=not isinstance(fitted.model, ClusterClassifier))
             row.update({c: m[c] for c in columns if c in m})
         except Exception as exc:  # scoring failure: keep the row, record why
-            row["error"] = f"{type(exc).__name__}: {exc}"[:2000]
+            row["error"] = f"{type(exc).__name__}: {exc}"
     return row
 
 
