@@ -11,6 +11,10 @@ connected components of the links.
    buckets) leads: the others are compared with it exactly. Then the most central
    text that no leader's group has reached leads, until a round joins nothing.
    The work of a round grows with the buckets' rows, not with their squares.
+4. Texts that share a bucket but are in different groups by then are compared
+   exactly, unless one of them has led there. So every two texts of a bucket are
+   compared or in one group, and only the bands can miss a link. This work grows
+   with a bucket's rows times its texts outside its largest group.
 
 Null, empty and wordless texts are alone in their groups. Rows that share a doc_id
 count as one document, whose texts are in one group. Rows with a null doc_id are
@@ -23,7 +27,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from huddle.llm.words import Words, chunks, split_words, sums_by_text
@@ -34,6 +39,8 @@ SIMILARITY = 0.8
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
+#: Bytes of shingles of the texts of a bucket that are compared at once; bounds a task's memory.
+PART_BYTES = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -170,6 +177,45 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(sets, "node").join(leaders, "leader").mapInArrow(verify, "node long, leader long")
 
 
+def near_pairs(group: pa.Table) -> pa.Table:
+    """Links between the texts of a group that ask and those that are asked, if their labels differ."""
+    value, weight = (np.frombuffer(b"".join(group.column(x).to_pylist()), kind) for x, kind in (("shingles", np.uint64), ("counts", np.int32)))
+    node, label, asks, asked = (group.column(x).to_numpy() for x in ("node", "label", "asks", "asked"))
+    bounds = np.append(0, np.cumsum(pc.binary_length(group.column("shingles")).to_numpy() // value.itemsize))
+    distinct, code = np.unique(value, return_inverse=True)
+    total = np.add.reduceat(weight, bounds[:-1], dtype=np.int64)
+    own, pairs = np.zeros(len(distinct), np.int32), [np.zeros((0, 2), np.int64)]
+    for at in np.flatnonzero(asks):
+        mine = slice(bounds[at], bounds[at + 1])
+        own[code[mine]] = weight[mine]
+        shared = np.add.reduceat(np.minimum(weight, own[code]), bounds[:-1], dtype=np.int64)
+        own[code[mine]] = 0
+        near = node[asked & (label != label[at]) & (shared / (total + total[at] - shared) >= SIMILARITY)]
+        pairs.append(np.column_stack([near, np.full(len(near), node[at])]))
+    a, b = np.concatenate(pairs).T
+    return pa.table({"a": a, "b": b})
+
+
+def remaining_links(waiting: DataFrame, led: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between texts that share a bucket (key, node, label) where neither has led (key, node).
+
+    Every text outside its bucket's largest group is compared with all others there.
+    The texts of a large bucket are dealt into parts, and each two parts meet on their own.
+    """
+    rows = waiting.select("key", "node", "label").join(led, ["key", "node"], "left_anti")
+    groups = rows.groupBy("key", "label").agg(F.count("*").alias("texts")).groupBy("key")
+    largest = groups.agg(F.max_by("label", F.struct("texts", "label")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    before = Window.partitionBy("key").orderBy("node")
+    rows = rows.join(largest, "key").join(sets.select("node", F.length("shingles").alias("size")), "node")
+    rows = rows.withColumn("part", F.floor((F.sum("size").over(before) - F.col("size")) / PART_BYTES))
+    rows = rows.withColumn("parts", F.max("part").over(Window.partitionBy("key")))
+    meetings = F.expr("""concat(
+        transform(sequence(0, parts), x -> struct(part AS asked_part, x AS asking_part, true AS asked, x = part AND label <> largest AS asks)),
+        transform(filter(sequence(0, parts), x -> x <> part AND label <> largest), x -> struct(x AS asked_part, part AS asking_part, false AS asked, true AS asks)))""")
+    rows = rows.select("key", "node", "label", F.inline(meetings)).join(sets, "node")
+    return rows.groupBy("key", "asked_part", "asking_part").applyInArrow(near_pairs, "a long, b long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of links (a, b): node, label (the smallest node of its component).
 
@@ -212,10 +258,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     own = links.join(signed.groupBy("doc_id").agg(F.count_distinct(*names).alias("texts")).where("texts > 1").select(F.col("doc_id").alias("a")), "a", "left_semi")
     links = written(own, "links")
     reached = waiting.limit(0).select("key", F.col("label").alias("led"))
+    compared = waiting.limit(0).select("key", "node")
     while True:
         open_rows = waiting.join(reached, (waiting["key"] == reached["key"]) & (waiting["label"] == reached["led"]), "left_anti")
         leaders = open_rows.groupBy("key").agg(F.max_by(F.struct(F.col("node").alias("leader"), F.col("label").alias("leader_label")), F.struct("centrality", -F.col("node"))).alias("x")).select("key", "x.*")
         leaders = written(leaders, "leaders")
+        compared = compared.union(leaders.select("key", "leader"))
         pairs = waiting.join(leaders, "key").where("label <> leader_label").select("node", "leader").distinct()
         found = written(linked(pairs, sets), "links")
         if found.isEmpty():
@@ -226,7 +274,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         waiting = written(relabel(waiting.drop("label"), "node").select("key", "node", "centrality", F.coalesce("new", "node").alias("label")), "waiting")
         led = reached.withColumnRenamed("led", "leader").union(leaders.select("key", "leader"))
         reached = written(relabel(led, "leader").select("key", F.coalesce("new", "leader").alias("led")).distinct(), "reached")
-    labels = components(links)
+    labels = components(links.union(written(remaining_links(waiting, compared, sets), "links")))
     classes = signed.join(nodes, names).join(labels, "node", "left").groupBy("doc_id").agg(F.min(F.coalesce("label", "node")).alias("class_id"))
     return docs.select("doc_id").join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
