@@ -3,12 +3,14 @@
 A byte-level tokenizer first splits a text into letters, digits, punctuation and
 white space, and never joins a token across such a split. So a text can be cut
 at places that are surely splits, and its ids are those of the parts, one after
-another. A worker encodes each distinct part once and remembers its ids.
+another. A worker encodes each distinct part once and remembers its ids. Added
+tokens, such as <|endoftext|>, are split off before all else, so each is a part.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -47,6 +49,18 @@ def cut_parts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def literals(pattern: re.Pattern[bytes], data: np.ndarray, text_starts: np.ndarray) -> list[tuple[int, int]]:
+    """Where the pattern matches within one text: first byte and the byte after."""
+    found, at = [], 0
+    while match := pattern.search(data, at):
+        first = match.start()
+        match = pattern.match(data, first, int(text_starts[np.searchsorted(text_starts, first, "right")]))
+        at = match.end() if match else first + 1
+        if match:
+            found.append(match.span())
+    return found
+
+
 def byte_names() -> dict[int, str]:
     """The character that stands for each byte in byte-level vocabularies.
 
@@ -67,7 +81,12 @@ class PartEncoder:
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.added = {token.content: number for number, token in added.items()}
+        longest_first = sorted((re.escape(x.encode()) for x in self.added), key=len, reverse=True)
+        self.literal = re.compile(b"|".join(longest_first)) if added else None
+        #: Tokens that depend on the text around them can only be found in whole texts.
+        self.whole_texts = any(x.lstrip or x.rstrip or x.single_word for x in added.values())
         self.model = self.tokenizer.model
         whole_words = isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and self.tokenizer.normalizer is None
         #: None if even single words need the whole tokenizer.
@@ -78,9 +97,21 @@ class PartEncoder:
         self.parts = pa.array([], pa.large_string())
         self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def cut(self, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        """Offsets where a part begins; an added token is a part of its own."""
+        cuts = cut_parts(data, text_starts)
+        spans = literals(self.literal, data, text_starts) if self.literal else []
+        if not spans:
+            return cuts
+        first, after = np.array(spans).T
+        inside = np.searchsorted(first, cuts, "right") > np.searchsorted(after, cuts, "right")
+        return np.unique(np.concatenate([cuts[~inside], first, after]))
+
     def encode_part(self, part: str) -> list[int]:
         """Ids of a part; one plain word goes straight to the vocabulary's merges."""
-        if self.byte_names and (part.isalpha() or part[0] == " " and part[1:].isalpha()):
+        if part in self.added and not self.whole_texts:
+            return [self.added[part]]
+        if self.byte_names and not self.whole_texts and (part.isalpha() or part[0] == " " and part[1:].isalpha()):
             return [x.id for x in self.model.tokenize(part.encode().decode("latin-1").translate(self.byte_names))]
         return self.tokenizer.encode(part, add_special_tokens=False).ids
 
@@ -105,7 +136,7 @@ class PartEncoder:
         data, offsets = text_buffer(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        cuts = cut_parts(data, offsets)
+        cuts = np.unique(offsets) if self.whole_texts else self.cut(data, offsets)
         parts = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]).dictionary_encode()
         at = self.look_up(parts.dictionary)[parts.indices.to_numpy()]
         lengths = np.diff(self.bounds)[at]
