@@ -40,6 +40,13 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
 ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
+#: A line that names who holds the copyright: with a sign, a year or a place for one, or alone in its paragraph.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\n]*(?:copyright[ \t:,]*(?:\(c\)|©|[\[<{]|\d{4})|©|\(c\)[^\n]*\b(?:19|20)\d\d\b)[^\n]*$"
+    r"|(?<![^\n]\n)^[^\p{L}\n]*copyright[^\n]*$(?!\n[^\n])"
+    r"|^[^\p{L}\n]*all rights reserved\W*?$"
+)
+
 #: Licence texts without title and copyright line, and the notices that documents carry.
 KNOWN_LICENSES = (
     ("MIT", MIT),
@@ -53,18 +60,25 @@ KNOWN_LICENSES = (
 )
 
 
+def usual_spelling(text: Column) -> Column:
+    """The text with one spelling for each of those that count as equal."""
+    for other, usual in EQUAL_SPELLINGS:
+        text = F.replace(text, F.lit(other), F.lit(usual))
+    return text
+
+
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form: words with single spaces, without copyright lines."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©)[^\n]*$", "")
+    text = F.regexp_replace(F.lower(text), r"[ \t\r]+(?=\n|$)", "")
+    text = F.regexp_replace(text, COPYRIGHT_LINE, "")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
-    for other, usual in EQUAL_SPELLINGS:
-        text = F.replace(text, F.lit(other), F.lit(usual))
-    return F.transform(F.split(text, "\n"), lambda line: F.trim(line))
+    return F.transform(F.split(usual_spelling(text), "\n"), lambda line: F.trim(line))
 
 
 def digest(lines: Column) -> Column:
     """Digest of a text given as canonical lines; null if they hold no word."""
-    text = F.array_join(F.filter(lines, lambda x: x != ""), " ")
+    # Some spellings are of two words, which a line break may have kept apart.
+    text = usual_spelling(F.array_join(F.filter(lines, lambda x: x != ""), " "))
     return F.when(text != "", F.sha2(text, 256))
 
 
