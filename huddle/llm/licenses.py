@@ -12,6 +12,8 @@ than id and text are ignored.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,19 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
 ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
+#: Whole texts of further licences; each file is named after its licence.
+TEXTS = Path(__file__).with_name("license_texts")
+#: Usual headings of licences whose text has none of its own.
+HEADINGS = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License", 'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License", "BSD License", 'BSD 3-Clause "New" or "Revised" License'),
+    "Unlicense": ("The Unlicense", "Unlicense"),
+}
+#: Many copies of a licence leave out what follows this line, which tells how to apply it.
+LAST_TERMS = "END OF TERMS AND CONDITIONS"
+
 #: A line that names who holds the copyright: with a sign, a year or a place for one, or alone in its paragraph.
 COPYRIGHT_LINE = (
     r"(?m)^[^\p{L}\n]*(?:copyright[ \t:,]*(?:\(c\)|©|[\[<{]|\d{4})|©|\(c\)[^\n]*\b(?:19|20)\d\d\b)[^\n]*$"
@@ -60,6 +75,14 @@ KNOWN_LICENSES = (
 )
 
 
+def known_licenses() -> list[tuple[str, str]]:
+    """All known licences (license, text), with each usual heading and with and without the part on how to apply them."""
+    whole = [("MIT", MIT), ("ISC", ISC), *((x.name.removesuffix(".txt"), x.read_text("utf-8")) for x in sorted(TEXTS.glob("*.txt")))]
+    headed = [(name, f"{heading}\n\n{text}") for name, text in whole for heading in HEADINGS.get(name, ())]
+    terms = [(name, text[: text.index(LAST_TERMS)] + end) for name, text in whole if LAST_TERMS in text for end in ("", LAST_TERMS)]
+    return [*KNOWN_LICENSES, *whole, *headed, *terms]
+
+
 def usual_spelling(text: Column) -> Column:
     """The text with one spelling for each of those that count as equal."""
     for other, usual in EQUAL_SPELLINGS:
@@ -100,6 +123,6 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences of every document."""
-    known = spark.createDataFrame(KNOWN_LICENSES, "license string, text string")
+    known = spark.createDataFrame(known_licenses(), "license string, text string")
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     return scan_licenses(docs, known)
