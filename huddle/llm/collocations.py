@@ -64,6 +64,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def word_hashes(vocabulary: pa.Array) -> np.ndarray:
+    """A hash of each distinct word, from its bytes and their places."""
+    _, offsets, data = vocabulary.buffers()
+    if not len(vocabulary):
+        return np.zeros(0, np.uint64)
+    offsets = np.frombuffer(offsets, np.int64)[: len(vocabulary) + 1]
+    data = np.frombuffer(data, np.uint8)[: offsets[-1]]
+    place = (np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))).astype(np.uint64)
+    return mixed(np.add.reduceat(mixed((place << np.uint64(8) | data) + MIX), offsets[:-1]))
+
+
 class KeyTable:
     """Marked keys as bits; it may also say yes to a few keys that were not marked."""
 
@@ -95,7 +106,7 @@ class Runs:
         self.langs, self.lang = langs.dictionary, langs.indices.to_numpy()[text]
         self.piece = text + np.searchsorted(np.flatnonzero(PIECE_ENDS[data]), words.starts)
         seeds = np.array([xxhash.xxh3_64_intdigest(x) for x in self.langs.to_pylist()], np.uint64)
-        self.keys = [mixed(words.hashes()[words.codes] ^ seeds[self.lang])]
+        self.keys = [mixed(word_hashes(words.vocabulary)[words.codes] ^ seeds[self.lang])]
         for _ in range(LONGEST - 1):  # of the runs of one more word that begin at each word
             longer = self.keys[-1][:-1] * MIX + self.keys[0][len(self.keys) :]
             self.keys.append(mixed(longer))

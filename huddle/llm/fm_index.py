@@ -9,7 +9,8 @@ nearest sampled suffix position, and those of a text are merged into spans.
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z in lower
 case. A window is 10 words in a row of one benchmark item; a shorter item is one
-window. Null, empty or wordless texts and items match nothing. Repeated rows are
+window. Null, empty or wordless texts and items match nothing. The passages of an item
+without an id are found, but it is not among the items named. Repeated rows are
 treated alike, each on its own, and all columns of the documents are carried
 along in a struct, so their names cannot clash.
 """
@@ -42,7 +43,7 @@ def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     key = np.zeros(len(symbols), np.int64)
     for ahead in range(width):
         key <<= bits
-        key[: len(symbols) - ahead] |= symbols[ahead:]
+        key[: max(0, len(symbols) - ahead)] |= symbols[ahead:]
     order = np.argsort(key)
     new = np.append(True, np.diff(key[order]) != 0) if len(order) else np.zeros(0, bool)
     rank = np.empty(len(symbols), np.int64)
@@ -148,10 +149,10 @@ class Windows:
     vocabulary: pa.Array
     words: np.ndarray  # one window a row, filled on the left with -1
     item: np.ndarray
-    items: list[str]
+    items: list[str | None]
 
     @staticmethod
-    def of(items: list, texts: list[str | None], length: int = WINDOW) -> Windows:
+    def of(items: list[str | None], texts: list[str | None], length: int = WINDOW) -> Windows:
         split = split_words(pa.array(texts, pa.string()))
         codes = np.concatenate([np.full(length, -1), split.codes])
         counts = np.diff(split.bounds)
@@ -161,7 +162,7 @@ class Windows:
         last = split.bounds[item] + np.minimum(length, counts[item]) + nth  # one past the window's last word
         at = last[:, None] + np.arange(length)
         words = np.where(at - length >= split.bounds[item][:, None], codes[at], -1)
-        return Windows(split.vocabulary, words, item, [str(x) for x in items])
+        return Windows(split.vocabulary, words, item, items)
 
 
 def occurrences(words: Words, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -213,7 +214,7 @@ def search_shard(texts: pa.Array, windows: Windows, earlier: list[dict | None])
         own = found[text[a]]
         spans = [*((x["first"], x["after"]) for x in own["hits"]), *zip(first[a:b].tolist(), after[a:b].tolist(), strict=True)]
         own["hits"] = [{"first": x, "after": y} for x, y in merged(spans)]
-        own["items"] = sorted({*own["items"], *(windows.items[i] for i in np.unique(item[a:b]))})
+        own["items"] = sorted({*own["items"], *(windows.items[i] for i in np.unique(item[a:b]))} - {None})
     return pa.array(found, FOUND_ARROW)
 
 
@@ -230,8 +231,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> Da
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = 1 + size // BENCHMARK_BYTES
     for number in range(passes):
-        part = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number).select("item_id", "text").toPandas()
-        windows = docs.sparkSession.sparkContext.broadcast(Windows.of(part["item_id"].tolist(), part["text"].tolist()))
+        part = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number).select(F.col("item_id").cast("string"), "text").toArrow()
+        windows = docs.sparkSession.sparkContext.broadcast(Windows.of(part["item_id"].to_pylist(), part["text"].to_pylist()))
 
         def search(batches: Iterator[pa.RecordBatch], windows=windows) -> Iterator[pa.RecordBatch]:
             for batch in chunks(batches, "text", SHARD_BYTES):

@@ -112,7 +112,11 @@ class PartEncoder:
         if part in self.added and not self.whole_texts:
             return [self.added[part]]
         if self.byte_names and not self.whole_texts and (part.isalpha() or part[0] == " " and part[1:].isalpha()):
-            return [x.id for x in self.model.tokenize(part.encode().decode("latin-1").translate(self.byte_names))]
+            if part.isascii():
+                word = part if part[0] != " " else self.byte_names[ord(" ")] + part[1:]
+            else:
+                word = part.encode().decode("latin-1").translate(self.byte_names)
+            return [x.id for x in self.model.tokenize(word)]
         return self.tokenizer.encode(part, add_special_tokens=False).ids
 
     def look_up(self, parts: pa.Array) -> np.ndarray:
