@@ -74,119 +74,103 @@ def drop_low_variance(
     return df.select([c for c in df.columns if c not in dropped])
 
 
+def donor_cells(donors: DataFrame, dims: int, k: int) -> DataFrame:
+    """Deal the donors of each block into cells of about equal size, however crowded.
+
+    donors: ``_blk``, ``_did`` and ``_at`` (an array of coordinates, of which some may
+    be NULL).  Adds ``_cell``.  Donors are lined up by the interleaved binary digits of
+    their coordinates, in one unit for all of them, so that neighbours in the line are
+    close together, and the line is cut into runs of about the square root of its
+    length, ``k`` at least.
+    """
+    bits = min(20, 62 // dims)
+    block = Window.partitionBy("_blk")
+    coordinates = [F.col("_at")[i] for i in range(dims)]
+    lows = [F.min(x).over(block) for x in coordinates]
+    span = F.greatest(*[F.coalesce(F.max(x).over(block) - low, F.lit(0.0)) for x, low in zip(coordinates, lows)], F.lit(0.0))
+    placed = donors.withColumns({f"_low{i}": low for i, low in enumerate(lows)}).withColumn("_span", span)
+    steps = [
+        F.coalesce(F.floor((x - F.col(f"_low{i}")) / F.nullif(F.col("_span"), F.lit(0.0)) * ((1 << bits) - 1)), F.lit(0))
+        for i, x in enumerate(coordinates)
+    ]
+    placed = placed.withColumns({f"_step{i}": step.cast("long") for i, step in enumerate(steps)})
+    digits = [
+        F.shiftleft(F.shiftright(f"_step{i}", bit).bitwiseAND(F.lit(1).cast("long")), bit * dims + i)
+        for bit in range(bits)
+        for i in range(dims)
+    ]
+    line = block.orderBy(reduce(Column.bitwiseOR, digits), "_did")
+    size = F.greatest(F.lit(k), F.ceil(F.sqrt(F.count(F.lit(1)).over(block))))
+    cell = F.floor((F.row_number().over(line) - 1) / size)
+    return placed.withColumn("_cell", cell).select(*donors.columns, "_cell")
+
+
+def donor_pairs(recipients: DataFrame, donors: DataFrame, dims: int, k: int) -> DataFrame:
+    """Each recipient (``_blk``, ``_rid``, ``_from``) with all donors that may be among
+    its ``k`` nearest, and their squared distance ``_d2``.
+
+    The cell whose farthest corner is nearest is opened first.  Then only cells with a
+    corner or side as near as its ``k``-th donor can hold a nearer one, and they are
+    opened too.  Coordinates that the recipient or the donor lacks do not count.
+    """
+    donors = donor_cells(donors, dims, k)
+    infinite = F.lit(float("inf"))
+    # A cell with a donor that lacks a coordinate has no bounds there.
+    bound = lambda least, x, open_end: F.when(F.count(x) == F.count(F.lit(1)), least(x)).otherwise(open_end)
+    boxes = donors.groupBy("_blk", "_cell").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*[bound(F.min, F.col("_at")[i], -infinite) for i in range(dims)]).alias("low"),
+        F.array(*[bound(F.max, F.col("_at")[i], infinite) for i in range(dims)]).alias("high"),
+    )
+    boxes = boxes.groupBy("_blk").agg(F.collect_list(F.struct("_cell", "n", "low", "high")).alias("_boxes"))
+
+    def squares(differences: list[Column]) -> Column:
+        return reduce(operator.add, [F.coalesce(F.pow(x, 2), F.lit(0.0)) for x in differences])
+
+    start = [F.col("_from")[i] for i in range(dims)]
+    nearest = lambda box: squares([F.when(x.isNotNull(), F.greatest(box["low"][i] - x, x - box["high"][i], F.lit(0.0))) for i, x in enumerate(start)])
+    farthest = lambda box: squares([F.when(x.isNotNull(), F.greatest(x - box["low"][i], box["high"][i] - x)) for i, x in enumerate(start)])
+    distance = lambda at: squares([at[i] - x for i, x in enumerate(start)])
+    corner = lambda box: F.struct(farthest(box).alias("far"), box["_cell"].alias("cell"))
+    first = F.array_min(F.transform(F.filter("_boxes", lambda box: box["n"] >= k), corner))["cell"]
+    members = donors.groupBy("_blk", "_cell").agg(F.collect_list("_at").alias("_members"))
+    opened = recipients.join(boxes, "_blk").withColumn("_cell", first).join(members, ["_blk", "_cell"], "left")
+    opened = opened.withColumn("_reach", F.coalesce(F.array_sort(F.transform("_members", distance))[k - 1], infinite))
+    opened = opened.withColumn("_open", F.filter("_boxes", lambda box: nearest(box) <= F.col("_reach")))
+    opened = opened.select("_blk", "_rid", "_from", F.explode("_open._cell").alias("_cell"))
+    pairs = opened.join(donors, ["_blk", "_cell"])
+    return pairs.withColumn("_d2", distance(F.col("_at"))).drop("_from", "_at", "_cell")
+
+
 def knn_impute(
-    df: DataFrame,
-    block: str,
-    row_id: str,
-    dist_cols: Sequence[str],
-    fill_cols: Sequence[str],
-    k: int = 5,
-    grid_cols: Sequence[str] = (),
-    width: float = 5.0,
-    work_dir: str | None = None,
+    df: DataFrame, block: str, row_id: str, dist_cols: Sequence[str], fill_cols: Sequence[str], k: int = 5
 ) -> DataFrame:
     """Fill missing ``fill_cols`` from the ``k`` nearest complete rows of the
     same ``block``.
 
     Donors are rows of the block with every fill column present.  For a row
     missing a fill column, the distance to a donor is the sum of squared
-    differences over the distance columns the row has; the ``k`` nearest
+    differences over the distance columns that both have; the ``k`` nearest
     donors (ties to the smaller ``row_id``) give the mean as the fill.  With
     fewer donors all are used; with none the value stays NULL.  Present values
     never change.  ``df`` must hold one row per (block, row_id).
 
-    The search is exact without pairing every row with every donor of its
-    block: donors sit in cells of a grid over ``grid_cols`` (columns every row
-    has) of side ``width``.  Each round searches the cells within a radius of
-    each pending row's cell, clipped to the block's donor extent; a row is
-    done when its k-th distance is at most (radius * width) squared, since
-    any donor outside the searched cells is farther than that, or when the
-    cells cover the block.  Radii double per round; pending rows are written
-    to ``work_dir`` (a shared folder) between rounds to cut lineage.
+    The search is exact without comparing every row with every donor of its block:
+    see :func:`donor_pairs`.  For n donors, a row looks at the bounds of about
+    sqrt(n) cells and opens those that may hold a nearest donor.
     """
-    spark = df.sparkSession
-    dist_cols, fill_cols, grid_cols = list(dist_cols), list(fill_cols), list(grid_cols)
+    dist_cols, fill_cols = list(dist_cols), list(fill_cols)
     has_all = reduce(operator.and_, [F.col(c).isNotNull() for c in fill_cols])
-    cell = {g: F.floor(F.col(g) / F.lit(width)).cast("long") for g in grid_cols}
-
+    coordinates = F.array(*[F.col(c).cast("double") for c in dist_cols])
     donors = df.where(has_all).select(
-        F.col(block).alias("_blk"),
-        F.col(row_id).alias("_did"),
-        *[F.col(c).cast("double").alias(f"_d_{c}") for c in dist_cols],
+        F.col(block).alias("_blk"), F.col(row_id).alias("_did"), coordinates.alias("_at"),
         *[F.col(c).cast("double").alias(f"_f_{c}") for c in fill_cols],
-        *[cell[g].alias(f"_c_{g}") for g in grid_cols],
-    )
-    extent = donors.groupBy("_blk").agg(
-        *[F.min(f"_c_{g}").alias(f"_lo_{g}") for g in grid_cols],
-        *[F.max(f"_c_{g}").alias(f"_hi_{g}") for g in grid_cols],
-    )
-    recipients = df.where(~has_all).select(
-        F.col(block).alias("_blk"),
-        F.col(row_id).alias("_rid"),
-        *[F.col(c).cast("double").alias(f"_r_{c}") for c in dist_cols],
-        *[cell[g].alias(f"_rc_{g}") for g in grid_cols],
     )
-    pending = recipients.join(extent, "_blk", "left")
-    # A row without a place on the grid has no near cells, so its block is searched whole.
-    placed = reduce(operator.and_, [F.col(f"_rc_{g}").isNotNull() for g in grid_cols], F.lit(True))
-
-    def covered(radius: Column) -> Column:
-        """The searched cells hold every donor of the row's block."""
-        if not grid_cols:
-            return F.lit(True)
-        inside = [
-            (F.col(f"_rc_{g}") - radius <= F.col(f"_lo_{g}")) & (F.col(f"_rc_{g}") + radius >= F.col(f"_hi_{g}"))
-            for g in grid_cols
-        ]
-        return F.col("_lo_" + grid_cols[0]).isNull() | ~placed | reduce(operator.and_, inside)
-
-    done_parts = []
-    radius, rounds = 0, 0
-    while True:
-        rounds += 1
-        r = F.lit(radius)
-        # Candidate cells: the block of cells around each pending row, clipped
-        # to where the row's block has donors.
-        cells = pending.where(F.col("_lo_" + grid_cols[0]).isNotNull()) if grid_cols else pending
-        for g in grid_cols:
-            lo = F.when(placed, F.greatest(F.col(f"_rc_{g}") - r, F.col(f"_lo_{g}"))).otherwise(F.col(f"_lo_{g}"))
-            hi = F.when(placed, F.least(F.col(f"_rc_{g}") + r, F.col(f"_hi_{g}"))).otherwise(F.col(f"_hi_{g}"))
-            cells = cells.withColumn(f"_c_{g}", F.explode(F.sequence(lo, hi)))
-        pairs = cells.join(donors, ["_blk", *[f"_c_{g}" for g in grid_cols]])
-        terms = [
-            F.when(F.col(f"_r_{c}").isNotNull(), F.pow(F.col(f"_r_{c}") - F.coalesce(F.col(f"_d_{c}"), F.col(f"_r_{c}")), 2)).otherwise(0.0)
-            for c in dist_cols
-        ]
-        pairs = pairs.withColumn("_d2", reduce(operator.add, terms))
-        nearest = pairs.withColumn(
-            "_n", F.row_number().over(Window.partitionBy("_blk", "_rid").orderBy("_d2", "_did"))
-        ).where(F.col("_n") <= k)
-        summary = nearest.groupBy("_blk", "_rid").agg(
-            F.count(F.lit(1)).alias("_found"),
-            F.max("_d2").alias("_kth"),
-            *[F.avg(f"_f_{c}").alias(f"_fill_{c}") for c in fill_cols],
-        )
-        state = pending.join(summary, ["_blk", "_rid"], "left")
-        bound = F.lit(float(radius * width) ** 2)
-        finished = covered(r) | ((F.col("_found") == k) & (F.col("_kth") <= bound))
-        state = state.withColumn("_done", F.coalesce(finished, F.lit(False)))
-        if work_dir is not None:
-            path = f"{work_dir}/round={rounds}"
-            state.write.mode("overwrite").parquet(path)
-            state = spark.read.parquet(path)
-        done_parts.append(
-            state.where("_done").select("_blk", "_rid", *[F.col(f"_fill_{c}") for c in fill_cols])
-        )
-        pending = state.where(~F.col("_done")).drop(
-            "_found", "_kth", "_done", *[f"_fill_{c}" for c in fill_cols]
-        )
-        if pending.limit(1).count() == 0:
-            break
-        radius = 1 if radius == 0 else radius * 2
-
-    fills = reduce(lambda a, b: a.unionByName(b), done_parts)
-    out = df.join(
-        fills.withColumnRenamed("_blk", block).withColumnRenamed("_rid", row_id), [block, row_id], "left"
+    recipients = df.where(~has_all).select(F.col(block).alias("_blk"), F.col(row_id).alias("_rid"), coordinates.alias("_from"))
+    order = Window.partitionBy("_blk", "_rid").orderBy("_d2", "_did")
+    nearest = donor_pairs(recipients, donors, len(dist_cols), k).withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= k)
+    fills = nearest.groupBy(F.col("_blk").alias(block), F.col("_rid").alias(row_id)).agg(
+        *[F.avg(f"_f_{c}").alias(f"_fill_{c}") for c in fill_cols]
     )
     filled = {c: F.coalesce(F.col(c).cast("double"), F.col(f"_fill_{c}")) for c in fill_cols}
-    return out.withColumns(filled).drop(*[f"_fill_{c}" for c in fill_cols])
+    return df.join(fills, [block, row_id], "left").withColumns(filled).drop(*[f"_fill_{c}" for c in fill_cols])

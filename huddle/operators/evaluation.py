@@ -158,17 +158,31 @@ def roc_curve(df: DataFrame, score: str = "score", label: str = "Class", ranges:
 def area_under_roc(df: DataFrame, score: str = "score", label: str = "Class", ranges: int = 256) -> DataFrame:
     """Exact AUC: the share of (positive, negative) pairs ranked correctly,
     tied scores counting one half; NULL when a class is absent."""
-    cum = cumulative_counts(score_counts(df, score, label), ranges)
+    return area_of_counts(score_counts(df, score, label), ranges)
+
+
+def share_won(won: str, positives: str, negatives: str) -> Column:
+    """Pairs ranked correctly as a share of all; doubles, as the pairs can pass 64 bits."""
+    return _rate(F.col(won), F.col(positives).cast("double") * F.col(negatives))
+
+
+def area_of_counts(counts: DataFrame, ranges: int = 256) -> DataFrame:
+    """The exact AUC of a per-score table (score, pos, neg)."""
     pairs = F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)
-    out = cum.agg(F.sum(pairs).alias("_won"), F.max("P").alias("P"), F.max("N").alias("N"))
-    return out.select(_rate(F.col("_won"), F.col("P") * F.col("N")).alias("auc"))
+    out = cumulative_counts(counts, ranges).agg(F.sum(pairs).alias("_won"), F.max("P").alias("P"), F.max("N").alias("N"))
+    return out.select(share_won("_won", "P", "N").alias("auc"))
 
 
 def area_under_roc_binned(df: DataFrame, score: str = "score", label: str = "Class", bins: int = 1000) -> DataFrame:
     """Approximate AUC with scores grouped into at most ``bins`` bins of
     consecutive values and about equal numbers of rows; a bin counts as one tied
     score.  NULL when a class is absent."""
-    cum = cumulative_counts(score_counts(df, score, label))
+    return binned_area_of_counts(score_counts(df, score, label), bins)
+
+
+def binned_area_of_counts(counts: DataFrame, bins: int = 1000) -> DataFrame:
+    """The approximate AUC of a per-score table (score, pos, neg)."""
+    cum = cumulative_counts(counts)
     above = F.col("cum_pos") + F.col("cum_neg") - F.col("pos") - F.col("neg")
     binned = cum.withColumn("_bin", -F.floor(above * bins / (F.col("P") + F.col("N"))))
     per_bin = binned.groupBy("_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
@@ -179,7 +193,7 @@ def area_under_roc_binned(df: DataFrame, score: str = "score", label: str = "Cla
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
     )
-    return out.select(_rate(F.col("_won"), F.col("P") * F.col("N")).alias("auc"))
+    return out.select(share_won("_won", "P", "N").alias("auc"))
 
 
 def evaluate_binary(
@@ -208,10 +222,7 @@ def evaluate_binary(
         out["auc"] = None
         if with_auc:
             usable = per_score.where(F.col("score").isNotNull() & ~F.isnan("score"))
-            cum = cumulative_counts(usable.select("score", "pos", "neg"))
-            won = F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)
-            auc = cum.agg(F.sum(won).alias("w"), F.max("P").alias("P"), F.max("N").alias("N"))
-            out["auc"] = auc.select(_rate(F.col("w"), F.col("P") * F.col("N"))).first()[0]
+            out["auc"] = area_of_counts(usable.select("score", "pos", "neg")).first()[0]
         return out
     finally:
         per_score.unpersist()

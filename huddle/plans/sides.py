@@ -10,7 +10,6 @@ from huddle.functions import age_in_year, clock_to_units, derive_class, height_t
 from huddle.operators.relational import exclude_value, filter_any, full_join
 from huddle.operators.cleaning import knn_impute
 from huddle.operators.summaries import null_profile
-from huddle.session import fresh_path
 from huddle.sources import read_table
 from huddle.sources.schemas import MISSING_MARKER, NUMERIC_TEXT, SCHEMAS, SIDE_TABLES
 
@@ -202,10 +201,9 @@ KNN_DISTANCE_COLUMNS = [
 KNN_FILL_COLUMNS = ["passLength", "defendersInTheBox"]
 
 
-def knn_impute_plays(spark: SparkSession, data_dir: str, k: int = 5, work_dir: str | None = None) -> DataFrame:
+def knn_impute_plays(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Fill missing pass length and box count of each play from the ``k``
-    most similar complete plays of the same game (exact nearest neighbours,
-    searched on a yardline and yards-to-go grid; see
+    most similar complete plays of the same game (see
     :func:`huddle.operators.cleaning.knn_impute`)."""
     plays = read_table(spark, data_dir, "plays").select(
         "gameId", "playId",
@@ -219,7 +217,5 @@ def knn_impute_plays(spark: SparkSession, data_dir: str, k: int = 5, work_dir: s
         dist_cols=KNN_DISTANCE_COLUMNS,
         fill_cols=KNN_FILL_COLUMNS,
         k=k,
-        grid_cols=["absoluteYardlineNumber", "yardsToGo"],
-        work_dir=work_dir or fresh_path(spark, "knn_impute"),
     )
     return filled.select("gameId", "playId", *KNN_FILL_COLUMNS)

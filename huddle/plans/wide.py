@@ -17,14 +17,18 @@ C. plays whose (gameId, playId) no tracking row has;
 D. players-and-outcomes rows whose (gameId, nflId, playId) no tracking row has.
 
 Part A never shuffles tracking for a side that is proven small (broadcast
-after one size check of all sides), B to D each need a scan of the key
-columns of tracking, and later filters on the label or on tracking columns let the
+after one size check of all sides).  With two or more large sides, all sides are
+joined to tracking's distinct keys first, of which a player has one for all frames
+of a play, and tracking is shuffled once to meet the result.  B to D each need a
+scan of the key columns of tracking, and later filters on the label or on tracking columns let the
 optimizer drop the parts that cannot pass them.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +87,20 @@ def _narrow(tables: dict[str, DataFrame], columns: Sequence[str] | None) -> dict
     }
 
 
+def join_by_keys(fact: DataFrame, sides: Sequence[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Left-join several large sides (table, key columns) with one shuffle of ``fact``.
+
+    Keys of ``fact`` may be NULL; such rows stay, without a match on that key.
+    """
+    keys = list(dict.fromkeys(key for _, on in sides for key in on))
+    found = fact.select(*keys).distinct()
+    for side, on in sides:
+        found = found.join(side, on, "left")
+    found = found.withColumnsRenamed({key: f"_{key}" for key in keys})
+    same = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
+    return fact.join(found, same).drop(*[f"_{key}" for key in keys])
+
+
 def wide_table(
     tables: dict[str, DataFrame],
     label: bool = True,
@@ -109,14 +127,13 @@ def wide_table(
     # |outcomes| <= |tackles| + |players| because nflId is unique in players.
     small["outcomes"] = small["players"] and small["tackles"]
 
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return F.broadcast(df) if small[name] else df
-
-    tracked = (
-        fact.join(side(games, "games"), GAME_KEYS, "left")
-        .join(side(plays, "plays"), PLAY_KEYS, "left")
-        .join(side(outcomes, "outcomes"), OUTCOME_KEYS, "left")
-    )
+    sides = {"games": (games, GAME_KEYS), "plays": (plays, PLAY_KEYS), "outcomes": (outcomes, OUTCOME_KEYS)}
+    if sum(not small[name] for name in sides) > 1:
+        tracked = join_by_keys(fact, list(sides.values()))
+    else:
+        tracked = fact
+        for name, (side, on) in sides.items():
+            tracked = tracked.join(F.broadcast(side) if small[name] else side, on, "left")
     # Each part reads only its own key columns of tracking, so map-side
     # aggregation collapses them to at most one row per side key and task.
     parts = [

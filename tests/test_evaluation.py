@@ -108,3 +108,12 @@ def test_binned_auc_follows_rows_not_scores(spark):
 
 def test_binned_auc_without_rows_is_null(spark):
     assert ev.area_under_roc_binned(spark.createDataFrame([], "Class int, score double")).first()["auc"] is None
+
+
+def test_area_of_more_pairs_than_fit_in_64_bits(spark):
+    """Made-up counts: four billion rows of each class at two scores."""
+    billion = 10**9
+    counts = spark.createDataFrame([(0.9, 3 * billion, billion), (0.1, billion, 3 * billion)], "score double, pos long, neg long")
+    want = (3 * 3 + 0.5 * 3 + 0.5 * 3) / 16
+    assert ev.area_of_counts(counts).first()[0] == pytest.approx(want)
+    assert ev.binned_area_of_counts(counts).first()[0] == pytest.approx(want)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,14 +101,14 @@ def test_knn_impute_fixture(spark, k, expected):
 
     rows = [(0, 1, 0.0, 0.0, 10.0), (0, 2, 1.0, 0.0, 20.0), (0, 3, 0.0, 1.0, 30.0), (0, 4, 9.0, 9.0, 100.0), (0, 5, 0.0, 0.0, None)]
     df = spark.createDataFrame(rows, "blk int, id int, a double, b double, c double")
-    out = knn_impute(df, "blk", "id", ["a", "b", "c"], ["c"], k=k, grid_cols=["a", "b"], width=1.0)
+    out = knn_impute(df, "blk", "id", ["a", "b", "c"], ["c"], k=k)
     got = {r["id"]: r["c"] for r in out.collect()}
     assert got == {1: 10.0, 2: 20.0, 3: 30.0, 4: 100.0, 5: pytest.approx(expected)}
 
 
 def test_knn_impute_matches_brute_force(spark):
     """Random rows in several blocks, some missing one or both fill columns;
-    the grid search must give the brute-force nearest-donor means."""
+    the search by cells must give the brute-force nearest-donor means."""
     import random
 
     from huddle.operators.cleaning import knn_impute
@@ -120,7 +121,7 @@ def test_knn_impute_matches_brute_force(spark):
             f2 = None if rng.random() < 0.2 else float(rng.randint(0, 5))
             rows.append((blk, i, rng.randint(0, 40), rng.randint(0, 15), f1, f2))
     df = spark.createDataFrame(rows, "blk int, id int, x int, y int, f1 double, f2 double")
-    out = knn_impute(df, "blk", "id", ["x", "y", "f1", "f2"], ["f1", "f2"], k=5, grid_cols=["x", "y"], width=3.0)
+    out = knn_impute(df, "blk", "id", ["x", "y", "f1", "f2"], ["f1", "f2"], k=5)
     got = {(r["blk"], r["id"]): (r["f1"], r["f2"]) for r in out.collect()}
     for blk, i, x, y, f1, f2 in rows:
         donors = [r for r in rows if r[0] == blk and r[4] is not None and r[5] is not None]
@@ -137,6 +138,26 @@ def test_knn_impute_matches_brute_force(spark):
         assert got[(blk, i)] == (pytest.approx(want1), pytest.approx(want2))
 
 
+def test_knn_search_of_a_crowded_block(spark):
+    """Most rows of one block lie close together: few pairs are compared, and fills are exact."""
+    from huddle.operators.cleaning import donor_pairs, knn_impute
+
+    random = np.random.default_rng(5)
+    x = np.where(random.random(2400) < 0.9, random.normal(50, 0.5, 2400), random.uniform(0, 100, 2400))
+    y = random.normal(3, 0.5, 2400)
+    rows = [(1, i, float(x[i]), float(y[i]), None if i % 4 == 0 else float(i)) for i in range(2400)]
+    df = spark.createDataFrame(rows, "blk int, id int, x double, y double, v double")
+    got = {r["id"]: r["v"] for r in knn_impute(df, "blk", "id", ["x", "y"], ["v"]).collect()}
+    donors = np.arange(2400)[np.arange(2400) % 4 > 0]
+    for i in range(0, 2400, 4):
+        distance = (x[donors] - x[i]) ** 2 + (y[donors] - y[i]) ** 2
+        assert got[i] == pytest.approx(donors[np.lexsort((donors, distance))[:5]].mean())
+    at = F.array("x", "y")
+    recipients = df.where("v IS NULL").select(F.col("blk").alias("_blk"), F.col("id").alias("_rid"), at.alias("_from"))
+    given = df.where("v IS NOT NULL").select(F.col("blk").alias("_blk"), F.col("id").alias("_did"), at.alias("_at"))
+    assert donor_pairs(recipients, given, 2, 5).count() < 0.15 * 600 * 1800
+
+
 def test_drop_sparse_columns_operator(spark):
     from huddle.operators.cleaning import drop_sparse_columns
 

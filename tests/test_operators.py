@@ -55,5 +55,5 @@ def test_knn_fills_rows_without_a_grid_value(spark):
     """A row whose grid column is NULL is compared with all donors of its block."""
     rows = [(1, i, float(i), float(10 * i)) for i in range(1, 9)] + [(1, 20, None, None), (1, 21, 8.0, None)]
     df = spark.createDataFrame(rows, "g int, id int, x double, v double")
-    got = {r["id"]: r["v"] for r in knn_impute(df, "g", "id", ["x"], ["v"], k=2, grid_cols=["x"], width=1.0).collect()}
+    got = {r["id"]: r["v"] for r in knn_impute(df, "g", "id", ["x"], ["v"], k=2).collect()}
     assert got[20] == 15.0 and got[21] == 75.0

@@ -101,3 +101,30 @@ def test_repeated_games_repeat_rows_on_both_join_paths(spark, data_root):
     }
     once = features.clean_feature_rows(spark, f"{data_root}/sf0.001").count()
     assert len(counts) == 1 and once < counts.pop() <= 2 * once
+
+
+def _shuffled_columns(node) -> list[str]:
+    """The output columns of every shuffle in a physical plan."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return _shuffled_columns(node.initialPlan())
+    own = [node.output().mkString(",")] if node.nodeName() == "Exchange" else []
+    children = node.children()
+    return own + [x for i in range(children.size()) for x in _shuffled_columns(children.apply(i))]
+
+
+def test_full_wide_table_shuffles_tracking_once(spark, data_root):
+    """When no side may be broadcast, frames are shuffled once, and the rows are those of
+    the joins of small sides."""
+    tables = features.load_tables(spark, f"{data_root}/odd")
+    columns = ["frameId", "club", "playResult", "gameDate", "position"]
+    small = wide.wide_table(tables, columns=columns)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        large = wide.wide_table(tables, max_broadcast_bytes=0, columns=columns)
+        shuffles = _shuffled_columns(large._jdf.queryExecution().executedPlan())
+        assert sum("frameId" in x for x in shuffles) == 1
+        large = large.select(small.columns).groupBy(*small.columns).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(map(repr, large)) == sorted(map(repr, small.groupBy(*small.columns).count().collect()))
