@@ -110,11 +110,14 @@ def stage_counts(tables: dict[str, DataFrame], whole: DataFrame) -> DataFrame:
 
     The columns are those of the frames that the stages build.  For the rows
     before completeness only keys and the penalty flag matter, so the frames of a
-    player, play and file are counted first and the joins carry the counts.
+    player, play and file are counted and written first, and the joins read the counts.
     """
     wide = wide_table(tables, columns=SOURCE_COLUMNS)
     kept = len(["playNullifiedByPenalty", *FEATURES, LABEL])
     frames = tables["tracking"].groupBy("gameId", "playId", "nflId", "source_file").agg(F.count(F.lit(1)).alias("_frames"))
+    path = fresh_path(frames.sparkSession, "frame_counts")
+    frames.write.parquet(path)
+    frames = frames.sparkSession.read.schema(frames.schema).parquet(path)
     counted = wide_table({**tables, "tracking": frames}, columns=["_frames", "playNullifiedByPenalty"])
     n = F.coalesce("_frames", F.lit(1))
     counts = counted.agg(

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from huddle.functions import keyed_bucket
@@ -21,7 +21,7 @@ from huddle.operators.features import feature_pipeline
 from huddle.operators.models import gradient_boosted_trees, logistic_regression, run_parallel, score_batch
 from huddle.operators.relational import attach_lookup, checked_broadcast
 from huddle.operators.sampling import oversample_minority
-from huddle.plans.features import FEATURES, KEYS, LABEL, split_rows
+from huddle.plans.features import CLEAN_ROWS_CTE, FEATURES, KEYS, LABEL, split_rows
 from huddle.plans.modelling import (
     COMPONENTS,
     MODEL_SEED,
@@ -155,3 +155,58 @@ def tune_boosted_trees(
         [(*s, means[i], i == best, test_auc if i == best else None) for i, s in enumerate(settings)],
         "max_depth int, rounds int, mean_auc double, best boolean, test_auc double",
     )
+
+
+def largest_gap(counts: DataFrame, ranges: int = 256) -> DataFrame:
+    """Per feature: the largest difference between the two groups' shares of rows up to any value.
+
+    counts: feature, value, earlier, newest (rows of each group with that value).  Values
+    are cut into quantile ranges, whose totals are added up first, so that no task
+    orders all values of a feature.
+    """
+    shares = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
+    cuts = counts.groupBy("feature").agg(F.percentile_approx("value", shares).alias("cuts"))
+    placed = counts.join(F.broadcast(cuts), "feature")  # a row per feature
+    placed = placed.withColumn("part", F.size(F.filter("cuts", lambda cut: cut < F.col("value")))).drop("cuts")
+    parts = placed.groupBy("feature", "part").agg(F.sum("earlier").alias("e"), F.sum("newest").alias("n"))
+    feature = Window.partitionBy("feature")
+    before = [(F.sum(x).over(feature.orderBy("part")) - F.col(x)).alias(f"{x}_before") for x in ("e", "n")]
+    parts = parts.select("feature", "part", *before, *[F.sum(x).over(feature).alias(f"{x}_all") for x in ("e", "n")])
+    within = Window.partitionBy("feature", "part").orderBy("value")
+    share = lambda rows, x: F.try_divide(F.col(f"{x}_before") + F.sum(rows).over(within), F.col(f"{x}_all"))
+    gaps = placed.join(F.broadcast(parts), ["feature", "part"])  # at most ranges rows per feature
+    return gaps.select("feature", F.abs(share("earlier", "e") - share("newest", "n")).alias("gap")).groupBy("feature").agg(F.max("gap").alias("distance"))
+
+
+def newest_week_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature: rows, means and the distance (Kolmogorov-Smirnov) between the newest
+    week's values and those of all earlier weeks, to check before a forecast is trusted."""
+    weeks, _ = checked_broadcast(game_weeks(read_table(spark, data_dir, "games")))
+    rows = clean_rows_checkpointed(spark, data_dir).join(weeks, "gameId")
+    newest = F.col("game_week") == F.lit(rows.agg(F.max("game_week")).first()[0])
+    cells = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in FEATURES]
+    cells = rows.select(newest.alias("is_newest"), F.explode(F.array(cells)).alias("cell")).select("is_newest", "cell.*")
+    counts = cells.groupBy("feature", "value").agg(F.count_if(~F.col("is_newest")).alias("earlier"), F.count_if("is_newest").alias("newest"))
+    mean = lambda n: F.try_divide(F.sum(F.col("value") * F.col(n)), F.sum(n)).alias(f"{n}_mean")
+    sizes = counts.groupBy("feature").agg(F.sum("earlier").alias("earlier_rows"), F.sum("newest").alias("newest_rows"), mean("earlier"), mean("newest"))
+    return sizes.join(largest_gap(counts), "feature")
+
+
+NEWEST_WEEK_DRIFT_SQL = f"""
+WITH {CLEAN_ROWS_CTE}, wk AS (
+  SELECT c.*, g.week AS game_week FROM clean c JOIN (SELECT DISTINCT gameId, week FROM games) g ON c.gameId = g.gameId
+), cells AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS feature, {c}::DOUBLE AS value, game_week = (SELECT MAX(game_week) FROM wk) AS newest FROM wk" for c in FEATURES)}
+), n AS (
+  SELECT feature, COUNT(*) FILTER (NOT newest) AS earlier_rows, COUNT(*) FILTER (newest) AS newest_rows,
+         AVG(value) FILTER (NOT newest) AS earlier_mean, AVG(value) FILTER (newest) AS newest_mean
+  FROM cells GROUP BY feature
+), v AS (
+  SELECT feature, value, COUNT(*) FILTER (NOT newest) AS e, COUNT(*) FILTER (newest) AS w FROM cells GROUP BY feature, value
+), s AS (
+  SELECT feature, SUM(e) OVER o AS e, SUM(w) OVER o AS w FROM v WINDOW o AS (PARTITION BY feature ORDER BY value)
+)
+SELECT n.feature, earlier_rows, newest_rows, earlier_mean, newest_mean,
+       MAX(ABS(s.e / NULLIF(earlier_rows, 0) - s.w / newest_rows)) AS distance
+FROM n JOIN s ON n.feature = s.feature GROUP BY ALL
+"""

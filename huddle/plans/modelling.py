@@ -23,13 +23,14 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import PCAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from huddle.functions import array_as_json, vector_as_array
 from huddle.operators import evaluation as ev
-from huddle.operators.features import explained_variance, feature_pipeline
+from huddle.operators.features import assemble_features, explained_variance, feature_pipeline, fit_pca
 from huddle.operators.models import (
     TRAINERS,
     ClusterClassifier,
@@ -62,6 +63,7 @@ class TrainingData:
     test: DataFrame  # keys, Class, pca_features
     pipeline: PipelineModel
     train_features: DataFrame  # keys, Class, copy and the 17 raw features of train
+    test_features: DataFrame  # keys, Class and the 17 raw features of test
 
     @property
     def loadings(self) -> np.ndarray:
@@ -112,7 +114,7 @@ def prepare(
     # Test rows are read once per model and are cheap to recompute from the
     # written clean rows, so they are not cached.
     test_p = pipeline.transform(test).select(*keep, "pca_features")
-    return TrainingData(train_p, test_p, pipeline, train)
+    return TrainingData(train_p, test_p, pipeline, train, test)
 
 
 def balanced_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,16 +377,21 @@ def prepare_training_data(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Split by play, oversample train, fit the projection on train, and
     export raw and projected train and test sets.  Returns rows per dataset,
     read back from what was written."""
-    out = out_dir or fresh_path(spark, "training_data")
-    rows = split_rows(clean_rows_checkpointed(spark, data_dir), SPLIT_SEED)
-    train = oversample_minority(rows.where(F.col("split") == "train").drop("split"), LABEL, keys=KEYS, seed=SAMPLE_SEED)
-    test = rows.where(F.col("split") == "test").drop("split")
-    pipeline = feature_pipeline(train, FEATURES, k=COMPONENTS, label=LABEL)
+    data = prepare(spark, data_dir)
+    exported = export_splits(data, out_dir or fresh_path(spark, "training_data"))
+    data.release()
+    return exported
+
+
+def export_splits(data: TrainingData, out: str) -> DataFrame:
+    """Write prepared training data as four text datasets under ``out``: raw and
+    projected train and test rows.  Returns rows per dataset, read back."""
+    spark = data.train.sparkSession
     datasets = {
-        "train": train.select(*FEATURES, LABEL),
-        "test": test.select(*FEATURES, LABEL),
-        "train_pca": _json_vectors(pipeline.transform(train)),
-        "test_pca": _json_vectors(pipeline.transform(test)),
+        "train": data.train_features.select(*FEATURES, LABEL),
+        "test": data.test_features.select(*FEATURES, LABEL),
+        "train_pca": _json_vectors(data.train),
+        "test_pca": _json_vectors(data.test),
     }
     counts = []
     for name, df in datasets.items():
@@ -401,9 +408,48 @@ def prepare_training_data(spark: SparkSession, data_dir: str, out_dir: str | Non
     return result
 
 
-def export_training_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the four training datasets as text; returns rows per dataset."""
-    return prepare_training_data(spark, data_dir, out_dir)
+def export_training_splits(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, data: TrainingData | None = None
+) -> DataFrame:
+    """Write the four training datasets of ``data``, which models may be using, as
+    text; without it, of the tables in ``data_dir``.  Returns rows per dataset."""
+    if data is None:
+        return prepare_training_data(spark, data_dir, out_dir)
+    return export_splits(data, out_dir or fresh_path(spark, "training_data"))
+
+
+PROJECTION_SCHEMA = "feature string, kept_unscaled double, kept_scaled double"
+
+
+def kept_variance(model: PCAModel, variances: np.ndarray) -> list[float | None]:
+    """The share of each input's variance that the components keep; None for a constant."""
+    components = np.square(model.pc.toArray()) @ (model.explainedVariance.toArray() * variances.sum())
+    return [min(1.0, float(kept / v)) if v > 0 else None for kept, v in zip(components, variances)]
+
+
+def standardised_projection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Standardise the features before projecting them, and show what that changes.
+
+    Without scaling, the two angles have most of the variance and take most of the
+    components.  Scaling and both projections are fitted on the train rows.  The
+    standardised, projected rows of both splits are written under ``out_dir`` (``train``
+    and ``test``) for later training.  Returns the share of each feature's variance that
+    the components keep, with and without scaling.
+    """
+    out = out_dir or fresh_path(spark, "standardised_projection")
+    clean = clean_rows_checkpointed(spark, data_dir)
+    train = split_rows(clean, SPLIT_SEED).where(F.col("split") == "train")
+    spread = train.agg(*[F.var_samp(F.col(c).cast("double")).alias(c) for c in FEATURES]).first()
+    if None in spread:  # fewer than two rows
+        return spark.createDataFrame([(c, None, None) for c in FEATURES], PROJECTION_SCHEMA)
+    variances = np.array(spread)
+    data = prepare(spark, data_dir, oversample=False, scale=True, clean=clean)
+    for name, rows in {"train": data.train.drop("copy"), "test": data.test}.items():
+        rows.write.mode("overwrite").parquet(f"{out}/{name}")
+    unscaled = fit_pca(assemble_features(data.train_features, FEATURES), k=COMPONENTS)
+    kept = kept_variance(unscaled, variances), kept_variance(data.pipeline.stages[-1], (variances > 0).astype(float))
+    data.release()
+    return spark.createDataFrame([*zip(FEATURES, *kept)], PROJECTION_SCHEMA)
 
 
 BALANCED_TRAINING_ROWS_SQL = (

@@ -7,9 +7,9 @@ carry the name of the file they came from.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -47,13 +47,15 @@ def read_csv(
     path: str | Sequence[str],
     schema: StructType | None = None,
     null_value: str = MISSING_MARKER,
+    **options: object,
 ) -> DataFrame:
     """Read headed CSV; ``null_value`` text becomes NULL.
 
     With a declared ``schema`` there is no inference pass.  Without one the
-    types are inferred, which costs an extra pass over the files.
+    types are inferred, which costs an extra pass over the files.  Further
+    ``options`` go to Spark's reader.
     """
-    reader = spark.read.option("header", True).option("nullValue", null_value).option("mode", "PERMISSIVE")
+    reader = spark.read.options(header=True, nullValue=null_value, mode="PERMISSIVE", **options)
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -61,9 +63,9 @@ def read_csv(
     return reader.csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str | Sequence[str], **options: object) -> DataFrame:
     """Read headed CSV with every column as text, markers untouched."""
-    return spark.read.option("header", True).csv(path)
+    return spark.read.options(header=True, **options).csv(path)
 
 
 def read_tagged(
@@ -71,19 +73,18 @@ def read_tagged(
     paths: str | Sequence[str],
     schema: StructType = TRACKING_FILE,
     tag_col: str = "week",
-    fmt: str = "csv",
+    tag: Callable[[Column], Column] = week_from_file,
+    **options: object,
 ) -> DataFrame:
-    """Read many same-schema files in one scan, tagging rows with the number
-    in their file's name (``tracking_week_7.csv`` gives 7).
+    """Read many same-schema CSV files in one scan, tagging rows by their file.
 
-    The week comes from the hidden ``_metadata.file_name`` column, so files can
-    be listed in any order and the tag is always right.
+    ``tag`` makes the tag from the file's path; by default it is the number in the
+    name (``tracking_week_7.csv`` gives 7).  The path comes from the hidden
+    ``_metadata`` column, so files can be listed in any order and the tag is always
+    right.  Further ``options`` go to Spark's reader; text stays as it is.
     """
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    df = reader.format(fmt).load(paths)
-    return df.withColumn(tag_col, week_from_file(F.col("_metadata.file_name")))
+    df = spark.read.schema(schema).options(header=True, **options).csv(paths)
+    return df.withColumn(tag_col, tag(F.col("_metadata.file_path")))
 
 
 def as_text(df: DataFrame) -> DataFrame:

@@ -136,3 +136,29 @@ def test_tuning_marks_the_best_setting(spark, small):
     best = [r for r in rows if r["best"]]
     assert len(best) == 1 and best[0]["mean_auc"] == max(r["mean_auc"] for r in rows)
     assert [r["test_auc"] is None for r in rows] == [not r["best"] for r in rows]
+
+
+def test_preview_is_the_first_test_rows_in_key_order(spark, small):
+    preview = [tuple(r)[1:] for r in modelling.preview_predictions(spark, small).orderBy("rank").collect()]
+    scored = modelling.predictions(spark, small, "logistic_regression").select(*KEYS, "Class", "prediction")
+    assert preview == [tuple(r) for r in sorted(scored.collect(), key=lambda r: tuple(r)[: len(KEYS)])[:5]]
+
+
+def test_prepared_data_is_exported_as_it_is(spark, data, clean):
+    counts = {r["dataset"]: r["rows"] for r in modelling.export_training_splits(spark, "", data=data).collect()}
+    train, test = data.train.count(), split_rows(clean).where("split = 'test'").count()
+    assert counts == {"train": train, "train_pca": train, "test": test, "test_pca": test}
+
+
+def test_projection_with_and_without_scaling_against_numpy(spark, small):
+    out = fresh_path(spark, "projection_test")
+    got = {r["feature"]: tuple(r)[1:] for r in modelling.standardised_projection(spark, small, out).collect()}
+    rows = split_rows(modelling.clean_rows_checkpointed(spark, small))
+    train = np.array(rows.where("split = 'train'").select(*[F.col(c).cast("double") for c in FEATURES]).collect(), float)
+    for number, values in enumerate((train, (train - train.mean(axis=0)) / train.std(axis=0, ddof=1))):
+        eigenvalues, vectors = np.linalg.eigh(np.cov(values.T))
+        kept = np.square(vectors[:, -10:]) @ eigenvalues[-10:] / values.var(axis=0, ddof=1)
+        assert [got[c][number] for c in FEATURES] == pytest.approx(kept.tolist(), abs=1e-6)
+    written = spark.read.parquet(f"{out}/train")
+    assert written.count() == len(train) and spark.read.parquet(f"{out}/test").count() == rows.where("split = 'test'").count()
+    assert np.allclose(np.mean([r[0].toArray() for r in written.select("pca_features").collect()], axis=0), 0, atol=1e-8)

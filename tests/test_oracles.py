@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from huddle.plans import features, leaderboards, modelling, scoring, sides, tracking, wide
+from huddle.plans import features, forecasts, leaderboards, modelling, publishing, scoring, sides, tracking, wide
 from tests.conftest import duck_for, normalise
 
 CASES = [
@@ -56,6 +56,8 @@ CASES = [
     (features.drop_low_variance, features.DROP_LOW_VARIANCE_SQL),
     (features.rank_features_by_variance, features.RANK_FEATURES_BY_VARIANCE_SQL),
     (wide.labelled_wide_table, wide.LABELLED_WIDE_TABLE_SQL),
+    (forecasts.newest_week_drift, forecasts.NEWEST_WEEK_DRIFT_SQL),
+    (publishing.publish_clean_season, publishing.PUBLISH_CLEAN_SEASON_SQL),
     (modelling.balanced_training_rows, modelling.BALANCED_TRAINING_ROWS_SQL),
 ]
 

@@ -13,7 +13,8 @@ from huddle.sources import as_text, read_csv, read_csv_text, read_tagged, write_
 from huddle.plans.leaderboards import tackle_leaderboards
 from huddle.sources import read_table
 from huddle.sources.schemas import PLAYS, SCHEMAS, TRACKING_FILE
-from huddle.sources.season import import_season
+from huddle.plans.publishing import publish_clean_season
+from huddle.sources.season import check_delivery, import_season
 
 HEADER = [f.name for f in TRACKING_FILE.fields]
 
@@ -116,3 +117,41 @@ def test_season_import_keeps_unusual_text(spark):
     assert [r[0] for r in stored] == [*texts[:-1], None]
     assert receipt["plays", "playDescription"] == (7, 1, 6)
     assert receipt["tracking", "x"] == (0, 0, 0)
+
+
+def test_changed_files_show_in_the_check_of_a_delivery(spark):
+    """Made-up files: one week has text in a number column, another lacks a column."""
+    folder = tempfile.mkdtemp(prefix="delivery-")
+    files = {
+        "tracking_week_1.csv": 'id,o,note\n1,1.5,"a, ""b"""\n-2, 3 ,"two\nlines"\n3,NA,\n',
+        "tracking_week_2.csv": "id,o\nx1,NaN\n2,1e5\n",
+        "games.csv": "id,at,none\n7,2031-09-14 13:00:00.000000,NA\n",
+        "empty.csv": "id\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    got = {(r["file"], r["column"]): tuple(r)[2:] for r in check_delivery(spark, folder).collect()}
+    assert got == {
+        ("tracking_week_1.csv", "id"): (1, 3, 0, "bigint"),
+        ("tracking_week_1.csv", "o"): (1, 3, 1, "double"),
+        ("tracking_week_1.csv", "note"): (1, 3, 1, "string"),
+        ("tracking_week_2.csv", "id"): (2, 2, 0, "string"),
+        ("tracking_week_2.csv", "o"): (2, 2, 0, "double"),
+        ("games.csv", "id"): (None, 1, 0, "bigint"),
+        ("games.csv", "at"): (None, 1, 0, "timestamp"),
+        ("games.csv", "none"): (None, 1, 1, "string"),
+        ("empty.csv", "id"): (None, 0, 0, "string"),
+    }
+
+
+def test_a_published_season_is_accepted_whole(spark, data_root):
+    out = tempfile.mkdtemp(prefix="season-")
+    source = f"{data_root}/odd"
+    counts = {(r["table"], r["status"]): r["rows"] for r in publish_clean_season(spark, source, out).collect()}
+    for name in SCHEMAS:
+        assert sum(n for (table, _), n in counts.items() if table == name) == read_table(spark, source, name).count()
+        aside = spark.read.parquet(f"{out}/set_aside/{name}.parquet").groupBy("status").count().collect()
+        assert {(name, r[0]): r[1] for r in aside} == {k: n for k, n in counts.items() if k[0] == name and k[1] != "accepted"}
+    again = publish_clean_season(spark, f"{out}/season", tempfile.mkdtemp(prefix="season-")).collect()
+    assert {(r["table"], r["status"]): r["rows"] for r in again} == {k: n for k, n in counts.items() if k[1] == "accepted"}
