@@ -8,11 +8,10 @@ connected components of the links.
 2. Each text gets 24 band keys from its signature; texts that share a key are in
    one bucket.
 3. In each bucket the most central text (the one with most company in all its
-   buckets) leads: the others are compared with it exactly. Then the most central
-   text that no leader's group has reached leads, until a round joins nothing.
-   The work of a round grows with the buckets' rows, not with their squares.
+   buckets) leads: the others are compared with it exactly. This joins most copies,
+   and its work grows with the buckets' rows, not with their squares.
 4. Texts that share a bucket but are in different groups by then are compared
-   exactly, unless one of them has led there. So every two texts of a bucket are
+   exactly, unless one of them led there. So every two texts of a bucket are
    compared or in one group, and only the bands can miss a link. This work grows
    with a bucket's rows times its texts outside its largest group.
 
@@ -39,6 +38,8 @@ SIMILARITY = 0.8
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
+#: Comparisons with one leader that a task makes.
+COMPARED_AT_ONCE = 512
 #: Bytes of shingles of the texts of a bucket that are compared at once; bounds a task's memory.
 PART_BYTES = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -174,7 +175,11 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             yield batch.select(["node", "leader"]).filter(pa.array(near, pa.bool_()))
 
     leaders = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("leader_shingles"), F.col("counts").alias("leader_counts"))
-    return pairs.join(sets, "node").join(leaders, "leader").mapInArrow(verify, "node long, leader long")
+    # The comparisons with a busy leader are dealt over several tasks, each with its own copy of the leader.
+    shares = pairs.groupBy("leader").agg(F.ceil(F.count("*") / COMPARED_AT_ONCE).alias("shares"))
+    leaders = leaders.join(shares, "leader").withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))).drop("shares")
+    pairs = pairs.join(shares, "leader").select("node", "leader", F.pmod(F.xxhash64("node"), "shares").alias("share"))
+    return pairs.join(sets, "node").join(leaders, ["leader", "share"]).mapInArrow(verify, "node long, leader long")
 
 
 def near_pairs(group: pa.Table) -> pa.Table:
@@ -249,32 +254,19 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     centrality = shared.groupBy("node").agg(F.sum("size").alias("centrality"))
     # These ids grow with the documents, so they are never broadcast.
     compared = centrality.select(F.col("node").alias("doc_id")).hint("merge")
-    sets = written(multisets(docs.join(compared, "doc_id", "left_semi")), "multisets")
-    # A document with several texts is compared by one of them here; its texts are linked below.
-    sets = sets.groupBy("node").agg(F.max_by(F.struct("shingles", "counts"), F.length("shingles")).alias("x")).select("node", "x.*")
-    waiting = shared.join(centrality, "node").select("key", "node", "centrality", F.col("node").alias("label"))
-
+    # A document with several texts is compared by its longest here; its texts are linked below.
+    longest = docs.join(compared, "doc_id", "left_semi").groupBy("doc_id").agg(F.max_by("text", F.struct(F.length("text"), "text")).alias("text"))
+    sets = written(multisets(longest), "multisets")
     links = signed.join(nodes, names).select(F.col("doc_id").alias("a"), F.col("node").alias("b")).where("a <> b")
     own = links.join(signed.groupBy("doc_id").agg(F.count_distinct(*names).alias("texts")).where("texts > 1").select(F.col("doc_id").alias("a")), "a", "left_semi")
     links = written(own, "links")
-    reached = waiting.limit(0).select("key", F.col("label").alias("led"))
-    compared = waiting.limit(0).select("key", "node")
-    while True:
-        open_rows = waiting.join(reached, (waiting["key"] == reached["key"]) & (waiting["label"] == reached["led"]), "left_anti")
-        leaders = open_rows.groupBy("key").agg(F.max_by(F.struct(F.col("node").alias("leader"), F.col("label").alias("leader_label")), F.struct("centrality", -F.col("node"))).alias("x")).select("key", "x.*")
-        leaders = written(leaders, "leaders")
-        compared = compared.union(leaders.select("key", "leader"))
-        pairs = waiting.join(leaders, "key").where("label <> leader_label").select("node", "leader").distinct()
-        found = written(linked(pairs, sets), "links")
-        if found.isEmpty():
-            break
-        links = links.union(found.select(F.col("node").alias("a"), F.col("leader").alias("b")))
-        labels = components(links)
-        relabel = lambda df, node: df.join(labels.withColumnRenamed("node", node).withColumnRenamed("label", "new"), node, "left")
-        waiting = written(relabel(waiting.drop("label"), "node").select("key", "node", "centrality", F.coalesce("new", "node").alias("label")), "waiting")
-        led = reached.withColumnRenamed("led", "leader").union(leaders.select("key", "leader"))
-        reached = written(relabel(led, "leader").select("key", F.coalesce("new", "leader").alias("led")).distinct(), "reached")
-    labels = components(links.union(written(remaining_links(waiting, compared, sets), "links")))
+    central = F.max_by("node", F.struct("centrality", -F.col("node"))).alias("leader")
+    leaders = written(shared.join(centrality, "node").groupBy("key").agg(central), "leaders")
+    pairs = shared.join(leaders, "key").where("node <> leader").select("node", "leader").distinct()
+    links = links.union(written(linked(pairs, sets), "links"))
+    waiting = shared.join(components(links), "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
+    remaining = remaining_links(written(waiting, "waiting"), leaders.withColumnRenamed("leader", "node"), sets)
+    labels = components(links.union(written(remaining, "links")))
     classes = signed.join(nodes, names).join(labels, "node", "left").groupBy("doc_id").agg(F.min(F.coalesce("label", "node")).alias("class_id"))
     return docs.select("doc_id").join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 

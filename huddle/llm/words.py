@@ -7,6 +7,7 @@ of a non-ASCII character is 0x80 or more, such a table splits UTF-8 text exactly
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -92,6 +93,14 @@ def split_words(texts: pa.Array, table: np.ndarray = PLAIN_WORDS) -> Words:
     return Words(encoded.dictionary, codes, np.searchsorted(starts, offsets), starts, ends, offsets)
 
 
+def release_memory() -> None:
+    """Give free memory back to the system, as Spark keeps idle Python workers for later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries keep free memory
+    if trim:
+        trim(0)
+
+
 def chunks(batches: Iterator[pa.RecordBatch], text: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about size bytes of text; a row is never cut."""
     for batch in batches:
@@ -103,6 +112,7 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str, size: int = CHUNK_BYTES
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+    release_memory()
 
 
 def sums_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
