@@ -28,6 +28,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -97,7 +98,7 @@ def marked(rows: DataFrame, key: Column, purpose: int) -> DataFrame:
 class Runs:
     """The runs of words of a batch of texts: which follow each other, and keys for them."""
 
-    def __init__(self, batch: pa.RecordBatch):
+    def __init__(self, batch: pa.RecordBatch, longest: int):
         words = split_words(batch.column("text"), WORD_BYTES)
         data, _ = text_buffer(batch.column("text"))
         langs = batch.column("lang").dictionary_encode()
@@ -107,7 +108,7 @@ class Runs:
         self.piece = text + np.searchsorted(np.flatnonzero(PIECE_ENDS[data]), words.starts)
         seeds = np.array([xxhash.xxh3_64_intdigest(x) for x in self.langs.to_pylist()], np.uint64)
         self.keys = [mixed(word_hashes(words.vocabulary)[words.codes] ^ seeds[self.lang])]
-        for _ in range(LONGEST - 1):  # of the runs of one more word that begin at each word
+        for _ in range(longest - 1):  # of the runs of one more word that begin at each word
             longer = self.keys[-1][:-1] * MIX + self.keys[0][len(self.keys) :]
             self.keys.append(mixed(longer))
 
@@ -118,11 +119,16 @@ class Runs:
 
     def counted(self, at: np.ndarray, length: int) -> pa.RecordBatch:
         """The distinct runs of so many words that begin at the given words, counted."""
-        number = self.lang[at].astype(np.int64)
-        for ahead in range(length):  # equal runs get equal numbers, below the number of runs
-            number = np.unique(number * len(self.vocabulary) + self.codes[at + ahead], return_inverse=True)[1]
-        _, first, n = np.unique(number, return_index=True, return_counts=True)
-        at = at[first]
+        number, numbers = self.lang[at].astype(np.int64), len(self.langs)
+        for ahead in range(length):  # equal runs get equal numbers
+            if numbers * len(self.vocabulary) >= 1 << 62:
+                number, distinct = pd.factorize(number)
+                numbers = len(distinct)
+            number, numbers = number * len(self.vocabulary) + self.codes[at + ahead], numbers * len(self.vocabulary)
+        number, distinct = pd.factorize(number)
+        some, n = np.zeros(len(distinct), np.int64), np.bincount(number, minlength=len(distinct))
+        some[number] = at
+        at = some
         words = [self.vocabulary.take(pa.array(self.codes[at + ahead])) for ahead in range(length)]
         phrase = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary()))
         keys = np.column_stack([self.keys[length - 1 - k][at + k] for k in range(length)]).view(np.int64)
@@ -145,7 +151,7 @@ def count_runs(docs: DataFrame, lengths: list[int], table: KeyTable | None, choo
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
-            runs = Runs(batch)
+            runs = Runs(batch, max(lengths))
             for length in lengths:
                 mask = runs.whole(length)
                 if len(mask) and shared.value:
