@@ -40,10 +40,12 @@ from huddle.operators.models import (
     run_parallel,
     score_batch,
 )
+from huddle.operators.relational import attach_lookup
 from huddle.operators.sampling import oversample_minority
 from huddle.operators.summaries import mean_stddev_profile, preview_rows
 from huddle.plans.features import CLEAN_ROWS_CTE
 from huddle.plans.features import FEATURES, KEYS, LABEL, clean_feature_rows, split_rows
+from huddle.plans.sides import player_physical_profile
 from huddle.session import fresh_path
 from huddle.sources import write_csv
 
@@ -93,9 +95,9 @@ def clean_rows_checkpointed(spark: SparkSession, data_dir: str, features: Sequen
 
 def prepare(
     spark: SparkSession, data_dir: str, k: int = COMPONENTS, oversample: bool = True, scale: bool = False,
-    clean: DataFrame | None = None,
+    clean: DataFrame | None = None, features: Sequence[str] = FEATURES,
 ) -> TrainingData:
-    """Split, balance, and fit the projection on train only (see module doc).
+    """Split, balance, and fit the projection of ``features`` on train only (see module doc).
 
     ``clean`` takes rows that :func:`clean_rows_checkpointed` has already written, so
     that several models share them.
@@ -108,7 +110,7 @@ def prepare(
     else:
         train = train.withColumn("copy", F.lit(0))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    pipeline = feature_pipeline(train, FEATURES, k=k, scale=scale, label=LABEL)
+    pipeline = feature_pipeline(train, features, k=k, scale=scale, label=LABEL)
     keep = [*KEYS, LABEL]
     train_p = pipeline.transform(train).select(*keep, "copy", "pca_features").persist(StorageLevel.MEMORY_AND_DISK)
     # Test rows are read once per model and are cheap to recompute from the
@@ -287,6 +289,39 @@ def model_report(spark: SparkSession, data_dir: str, out_path: str | None = None
     return spark.read.schema(REPORT_SCHEMA).parquet(f"{path}/metrics")
 
 
+BODY = ("height_cm", "weight_kg", "age")
+
+
+def body_features_gain(spark: SparkSession, data_dir: str, names: Sequence[str] = MAIN_MODELS) -> DataFrame:
+    """Whether the tackler's height, weight and age improve the tackle models.
+
+    Each model is fitted twice on the same balanced train rows: on the clean features,
+    and on those and the three, with as many more components.  Rows whose player lacks
+    one of the three have no part.  The areas under the ROC curve are NULL where a
+    model fails, or where train or test rows lack a label.
+    """
+    body = player_physical_profile(spark, data_dir).select("nflId", *BODY).dropna()
+    path = fresh_path(spark, "clean_rows_with_body")
+    attach_lookup(clean_feature_rows(spark, data_dir), body, "nflId", BODY).dropna(subset=list(BODY)).write.parquet(path)
+    clean = spark.read.parquet(path)
+    sizes = {(r["split"], r[LABEL]): r["count"] for r in split_rows(clean, SPLIT_SEED).groupBy("split", LABEL).count().collect()}
+    test_rows = sum(n for (side, _), n in sizes.items() if side == "test")
+    areas: list[dict[str, float | None]] = [{}, {}]
+    if len(sizes) == 4:  # both labels on both sides
+        for i, added in enumerate(((), BODY)):
+            data = prepare(spark, data_dir, k=COMPONENTS + len(added), clean=clean, features=[*FEATURES, *added])
+            _, rows = evaluate_models(data, names, ["auc"])
+            data.release()
+            areas[i] = {r["model"]: r.get("auc") for r in rows}
+    out = []
+    for name in names:
+        without, with_body = (x.get(name) for x in areas)
+        if without is None or with_body is None:
+            without = with_body = None
+        out.append((name, test_rows, without, with_body, None if without is None else with_body - without))
+    return spark.createDataFrame(out, "model string, test_rows bigint, auc_without double, auc_with double, gain double")
+
+
 IMPORTANCE_SCHEMA = StructType(
     [
         StructField("model", StringType()),

@@ -204,6 +204,54 @@ def pursuit_to_ball_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tackle_chances(spark: SparkSession, data_dir: str, reach: float = 2.0) -> DataFrame:
+    """Per defender, how often coming within ``reach`` yards of the ball carrier ended in
+    a made tackle, a missed one or neither, which the outcome table alone cannot show.
+
+    Only frames from the snap on count; a play without a snap event counts whole.  A play
+    that is not listed or names no defending team has no defenders.
+    """
+    play = ["gameId", "playId"]
+    tracking = read_table(spark, data_dir, "tracking")
+    team = lambda c: F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    plays = read_table(spark, data_dir, "plays").select(
+        *play, F.col("ballCarrierId").alias("carrier_id"), team("defensiveTeam").alias("team")
+    ).distinct()
+    plays, _ = checked_broadcast(plays)
+    carried = tracking.join(
+        plays.select(*play, F.col("carrier_id").alias("nflId")), [*play, "nflId"], "left_semi"
+    ).select(*play, "frameId", F.col("x").alias("cx"), F.col("y").alias("cy")).distinct()
+    gap = F.round(F.hypot(F.col("x") - F.col("cx"), F.col("y") - F.col("cy")), 2)
+    # The last frame within reach tells whether any came after the snap, so that the snap
+    # is looked up among a play's few players and not joined to its frames.
+    players = (
+        tracking.select(*FRAME_KEYS, "club", "event", "x", "y")
+        .join(plays, play)
+        .join(carried, [*play, "frameId"], "left")
+        .groupBy(*play, "nflId", "carrier_id")
+        .agg(
+            F.max(F.coalesce(team("club") == F.col("team"), F.lit(False))).alias("defends"),
+            F.max(F.when(gap <= reach, F.col("frameId"))).alias("last_near"),
+            F.min(F.when(F.col("event") == "ball_snap", F.col("frameId"))).alias("snap"),
+        )
+        .withColumn("snap", F.min("snap").over(Window.partitionBy(*play)))
+        .where(F.col("defends") & F.col("nflId").isNotNull() & ~F.col("nflId").eqNullSafe(F.col("carrier_id")))
+    )
+    near = F.col("last_near").isNotNull() & (F.col("snap").isNull() | (F.col("last_near") >= F.col("snap")))
+    outcomes = tackle_outcomes(read_table(spark, data_dir, "tackles")).groupBy(*play, "nflId").agg(F.max("Class").alias("Class"))
+    ended = players.select(*play, "nflId", near.alias("near")).join(outcomes, [*play, "nflId"], "left")
+    counts = ended.groupBy("nflId").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_if("near").alias("chances"),
+        F.count_if(F.col("near") & (F.col("Class") == 1)).alias("made"),
+        F.count_if(F.col("near") & (F.col("Class") == 0)).alias("missed"),
+        F.count_if(F.col("near") & F.col("Class").isNull()).alias("no_outcome"),
+    )
+    named = attach_lookup(counts, read_table(spark, data_dir, "players"), "nflId", ["displayName"])
+    rate = F.try_divide(F.col("made").cast("double"), F.col("chances"))
+    return named.select("nflId", "displayName", "plays", "chances", "made", "missed", "no_outcome", rate.alias("made_rate"))
+
+
 def contact_speed_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tackler speed and acceleration at first contact per roster position and
     outcome: outcomes, outcomes with a tracked contact frame, and mean speed
@@ -415,3 +463,31 @@ SELECT gameId, playId, nflId, Class, carrier_id, snap_gap, contact_gap, closest_
        CASE WHEN contact > snap THEN (snap_gap - contact_gap) * 10 / (contact - snap) END AS closing_speed
 FROM s
 """
+
+TACKLE_CHANCES_SQL = r"""
+WITH p AS (
+  SELECT DISTINCT gameId, playId, ballCarrierId AS carrier, lower(regexp_replace(defensiveTeam, '^\s+|\s+$', '', 'g')) AS team FROM plays
+), t AS (SELECT DISTINCT gameId, playId, nflId, frameId, x, y FROM tracking),
+d AS (
+  SELECT DISTINCT k.gameId, k.playId, k.nflId, p.carrier FROM tracking k JOIN p USING (gameId, playId)
+  WHERE k.nflId IS NOT NULL AND k.nflId IS DISTINCT FROM p.carrier AND lower(regexp_replace(k.club, '^\s+|\s+$', '', 'g')) = p.team
+), s AS (SELECT gameId, playId, MIN(frameId) AS snap FROM tracking WHERE event = 'ball_snap' GROUP BY ALL),
+c AS (
+  SELECT DISTINCT d.gameId, d.playId, d.nflId FROM d LEFT JOIN s USING (gameId, playId)
+  JOIN t a ON a.gameId = d.gameId AND a.playId = d.playId AND a.nflId = d.nflId
+  JOIN t b ON b.gameId = d.gameId AND b.playId = d.playId AND b.nflId = d.carrier AND b.frameId = a.frameId
+  WHERE a.frameId >= COALESCE(s.snap, a.frameId) AND round(sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2), 2) <= 2
+), o AS (
+  SELECT gameId, playId, nflId, MAX(CASE WHEN tackle = 1 THEN 1 ELSE 0 END) AS Class
+  FROM tackles WHERE tackle = 1 OR pff_missedTackle = 1 GROUP BY ALL
+), e AS (
+  SELECT d.nflId, c.nflId IS NOT NULL AS near, o.Class
+  FROM d LEFT JOIN c USING (gameId, playId, nflId) LEFT JOIN o USING (gameId, playId, nflId)
+), n AS (
+  SELECT nflId, COUNT(*) AS plays, COUNT(*) FILTER (near) AS chances, COUNT(*) FILTER (near AND Class = 1) AS made,
+         COUNT(*) FILTER (near AND Class = 0) AS missed, COUNT(*) FILTER (near AND Class IS NULL) AS no_outcome
+  FROM e GROUP BY nflId
+)
+SELECT n.nflId, r.displayName, plays, chances, made, missed, no_outcome, made / NULLIF(chances, 0) AS made_rate
+FROM n LEFT JOIN players r USING (nflId)
+"""

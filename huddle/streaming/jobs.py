@@ -65,6 +65,8 @@ def tracking_ingest_stream(
     however old they are: a batch leaves out the keys that the table already
     holds from other batches.  Rows are written under the batch's id and replace
     those of an earlier attempt at it, so a restart neither loses nor repeats any.
+    Files hold ranges of games, so that a batch skips the stored rows of all games
+    before its first and after its last one.
     """
     keys = FRAME_KEYS
     schema = StructType([TRACKING[c] for c in keys])
@@ -80,12 +82,16 @@ def tracking_ingest_stream(
             }
         ).select(*INGEST_COLUMNS)
         stored = batch.sparkSession.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(table)
-        stored = stored.where(F.col("batch") != batch_id).select(*[F.col(c).alias(f"_{c}") for c in keys])
+        first, last = batch.agg(F.min("gameId"), F.max("gameId")).first()
+        near = F.col("gameId").between(first, last) | F.col("gameId").isNull()
+        stored = stored.where((F.col("batch") != batch_id) & near).select(*[F.col(c).alias(f"_{c}") for c in keys])
         # The ball has no nflId, so NULL must match NULL.
         same = reduce(operator.and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
         (
             typed.join(stored, same, "left_anti")
             .withColumn("batch", F.lit(batch_id).cast("bigint"))
+            .repartitionByRange("week", "gameId", "playId")
+            .sortWithinPartitions("week", "batch", "gameId")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("week", "batch")

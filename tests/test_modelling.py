@@ -162,3 +162,13 @@ def test_projection_with_and_without_scaling_against_numpy(spark, small):
     written = spark.read.parquet(f"{out}/train")
     assert written.count() == len(train) and spark.read.parquet(f"{out}/test").count() == rows.where("split = 'test'").count()
     assert np.allclose(np.mean([r[0].toArray() for r in written.select("pca_features").collect()], axis=0), 0, atol=1e-8)
+
+
+def test_body_features_are_compared_on_the_same_rows(spark, small):
+    gain = {r["model"]: r for r in modelling.body_features_gain(spark, small, ("logistic_regression", "decision_tree")).collect()}
+    body = {r["nflId"] for r in modelling.player_physical_profile(spark, small).dropna(subset=list(modelling.BODY)).collect()}
+    test_keys = split_rows(modelling.clean_rows_checkpointed(spark, small)).where("split = 'test'").select("nflId").collect()
+    assert set(gain) == {"logistic_regression", "decision_tree"}
+    for row in gain.values():
+        assert row["test_rows"] == sum(r["nflId"] in body for r in test_keys) > 0
+        assert 0 <= row["auc_without"] <= 1 and row["gain"] == row["auc_with"] - row["auc_without"]

@@ -29,6 +29,7 @@ CASES = [
     (tracking.contact_speed_by_position, tracking.CONTACT_SPEED_BY_POSITION_SQL),
     (tracking.weekly_quality_trend, tracking.WEEKLY_QUALITY_TREND_SQL),
     (tracking.pursuit_to_ball_carrier, tracking.PURSUIT_TO_BALL_CARRIER_SQL),
+    (tracking.tackle_chances, tracking.TACKLE_CHANCES_SQL),
     (tracking.encode_play_direction, tracking.ENCODE_PLAY_DIRECTION_SQL),
     (tracking.ingest_tracking_weeks, tracking.INGEST_TRACKING_WEEKS_SQL),
     (sides.load_side_tables, sides.LOAD_SIDE_TABLES_SQL),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from huddle.functions import week_from_file
 from huddle.plans.leaderboards import tackle_outcomes
+from huddle.plans.tracking import INGEST_COLUMNS, with_parsed_angles
 from huddle.session import fresh_path
 from huddle.sources import read_table
 from huddle.streaming import (
@@ -29,9 +30,9 @@ def test_ingest_takes_old_deliveries_after_new_ones(spark, data_root):
         part.write.mode("append").parquet(landing)
         tracking_ingest_stream(spark, landing, table, checkpoint).awaitTermination()
     stored = read_ingested_tracking(spark, table)
-    expected = tracking.select(*KEYS).distinct()
-    assert stored.count() == expected.count()
-    assert stored.select(*KEYS).exceptAll(expected).isEmpty()
+    expected = with_parsed_angles(tracking).withColumnRenamed("_week", "week").select(*INGEST_COLUMNS).distinct()
+    assert stored.count() == expected.count() == tracking.select(*KEYS).distinct().count()
+    assert stored.exceptAll(expected).isEmpty()
 
 
 def test_frames_per_minute_resume_after_a_stop(spark, data_root):
