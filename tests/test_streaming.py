@@ -32,7 +32,7 @@ def test_ingest_takes_old_deliveries_after_new_ones(spark, data_root):
     stored = read_ingested_tracking(spark, table)
     expected = with_parsed_angles(tracking).withColumnRenamed("_week", "week").select(*INGEST_COLUMNS).distinct()
     assert stored.count() == expected.count() == tracking.select(*KEYS).distinct().count()
-    assert stored.exceptAll(expected).isEmpty()
+    assert stored.select(*expected.columns).exceptAll(expected).isEmpty()
 
 
 def test_frames_per_minute_resume_after_a_stop(spark, data_root):
