@@ -136,12 +136,15 @@ def fit_languages(docs: DataFrame, labels: DataFrame) -> LanguageModel:
                 codes = words.codes[a:b]
                 size = np.diff(bounds)[codes]
                 at = np.repeat(bounds[codes] - np.cumsum(size) + size, size) + np.arange(size.sum())
-                rows.append(np.bincount(buckets[at], minlength=BUCKETS).astype("<f4").tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary())], names=["label", "counts"])
+                rows.append([x.astype("<i4").tobytes() for x in np.unique(buckets[at], return_counts=True)])
+            columns = [pa.array([x[i] for x in rows], pa.binary()) for i in range(2)]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), *columns], names=["label", "buckets", "counts"])
 
-    rows = sample.mapInArrow(count, "label string, counts binary").toPandas()
+    rows = sample.mapInArrow(count, "label string, buckets binary, counts binary").toPandas()
     languages = sorted(set(rows["label"]))
-    counts = np.frombuffer(b"".join(rows["counts"]), "<f4").reshape(-1, BUCKETS)
+    counts = np.zeros((len(rows), BUCKETS), np.float32)
+    for own, at, number in zip(counts, rows["buckets"], rows["counts"], strict=True):
+        own[np.frombuffer(at, "<i4")] = np.frombuffer(number, "<i4")
     return fit(counts, np.array([languages.index(x) for x in rows["label"]], np.int64), languages)
 
 

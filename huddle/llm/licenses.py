@@ -1,7 +1,7 @@
 """Licence scans by canonical digest, in DataFrame functions only.
 
 Two copies of a licence differ in case, punctuation, line breaks, the copyright
-line and the spelling of some words. The canonical form removes these, so that a
+line, list markers, the holder's name in the terms and the spelling of some words. The canonical form removes these, so that a
 SHA-256 digest of it finds a licence by one hash join. Whole texts are looked up,
 and each of their lines too, as a notice in a longer document is a line of its own.
 
@@ -62,6 +62,15 @@ COPYRIGHT_LINE = (
     r"|^[^\p{L}\n]*all rights reserved\W*?$"
 )
 
+#: Parts of canonical texts that differ between copies, with what stands for them: list
+#: markers before the conditions, and the names of those who hold the copyright.
+COPY_DETAILS = (
+    (r"\b(?:\d|[a-d]|o) (?=redistributions |neither the |the names? of |all advertising )", ""),
+    (r"\bneither the names? (?:\S+ ){1,30}?nor the names? of (?:\S+ ){0,12}?contributors may\b", "neither holder nor contributors may"),
+    (r"\bsoftware is provided by (?:\S+ ){1,20}?as is\b", "software is provided by holder as is"),
+    (r"\bin no event shall (?:\S+ ){1,30}?be liable\b", "in no event shall holder be liable"),
+)
+
 #: Licence texts without title and copyright line, and the notices that documents carry.
 KNOWN_LICENSES = (
     ("MIT", MIT),
@@ -102,6 +111,10 @@ def digest(lines: Column) -> Column:
     """Digest of a text given as canonical lines; null if they hold no word."""
     # Some spellings are of two words, which a line break may have kept apart.
     text = usual_spelling(F.array_join(F.filter(lines, lambda x: x != ""), " "))
+    same = text
+    for part, usual in COPY_DETAILS:
+        same = F.regexp_replace(same, part, usual)
+    text = F.when(F.contains(text, F.lit("be liable")), same).otherwise(text)
     return F.when(text != "", F.sha2(text, 256))
 
 

@@ -16,6 +16,7 @@ other than id and text are ignored.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -46,6 +47,29 @@ NAMING_WORDS = ("password", "passwd", "pass", "secret", "token", "api", "key", "
 SHAPES, TEXT_FEATURES = 11, 2
 
 
+class Offsets:
+    """Translates between byte and character offsets of one text."""
+
+    def __init__(self, text: str):
+        data = np.frombuffer(b"" if text.isascii() else text.encode(), np.uint8)
+        #: Bytes that continue a character, and for each the character that it belongs to.
+        self.further = np.flatnonzero((data & 0xC0) == 0x80)
+        self.owner = self.further - np.arange(len(self.further)) - 1
+
+    def character(self, byte: int) -> int:
+        return byte - int(np.searchsorted(self.further, byte))
+
+    def byte(self, character: int) -> int:
+        return character + int(np.searchsorted(self.owner, character))
+
+
+def apart(found: list[tuple[int, int]], known: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """The found spans that overlap none of the known ones, which are in order."""
+    starts = [x[0] for x in known]
+    reach = np.maximum.accumulate([0, *(x[1] for x in known)])  # furthest end of the first spans
+    return [(a, b) for a, b in found if reach[bisect_left(starts, b)] <= a]
+
+
 def base_spans(text: str) -> list[tuple[int, int, str]]:
     """Secrets that match a known pattern: start, end, kind, in order."""
     found = []
@@ -182,10 +206,12 @@ def tag_texts(texts: pa.Array, words: Words) -> np.ndarray:
     """Tags of all tokens by the known patterns: the value of an assignment, or the whole match."""
     tags = np.zeros(len(words.codes), np.int64)
     for i, text in enumerate(texts.to_pylist()):
-        for start, end, kind in base_spans(text or ""):
+        spans = base_spans(text or "")
+        offsets = Offsets(text) if spans else None
+        for start, end, kind in spans:
             if kind == "assign":
                 start = end - len(ASSIGNED.match(text, start)[2])
-            first, last = (words.text_starts[i] + len(text[:x].encode()) for x in (start, end))
+            first, last = (words.text_starts[i] + offsets.byte(x) for x in (start, end))
             a, b = np.searchsorted(words.ends, first, "right"), np.searchsorted(words.starts, last)
             tags[a:b] = INSIDE
             tags[a] = BEGIN
@@ -225,13 +251,15 @@ def model_spans(words: Words, tags: np.ndarray, texts: pa.Array) -> dict[int, li
     inside = np.append(tags == INSIDE, False)
     text = np.searchsorted(words.bounds, begins, "right") - 1
     out: dict[int, list[tuple[int, int]]] = {}
+    offsets: dict[int, Offsets] = {}
     for i, begin in zip(text.tolist(), begins.tolist(), strict=True):
         last = begin
         while inside[last + 1] and last + 1 < words.bounds[i + 1]:
             last += 1
-        data = texts[i].as_py().encode()
+        if i not in offsets:
+            offsets = {i: Offsets(texts[i].as_py())}  # begins are in order of texts
         start, end = (int(x - words.text_starts[i]) for x in (words.starts[begin], words.ends[last]))
-        out.setdefault(i, []).append((len(data[:start].decode()), len(data[:end].decode())))
+        out.setdefault(i, []).append((offsets[i].character(start), offsets[i].character(end)))
     return out
 
 
@@ -254,7 +282,7 @@ def find_secrets(docs: DataFrame, field: Field, keep: list[str]) -> DataFrame:
             added, rows = model_spans(words, shared.value.decode(words), texts), []
             for i, text in enumerate(texts.to_pylist()):
                 spans = base_spans(text or "")
-                new = [(a, b, "model") for a, b in added.get(i, []) if all(b <= x or y <= a for x, y, _ in spans)]
+                new = [(a, b, "model") for a, b in apart(added.get(i, []), spans)]
                 rows.append([{"start": a, "end": b, "kind": k} for a, b, k in sorted(spans + new, key=lambda x: (x[0], KINDS.index(x[2])))])
             yield pa.RecordBatch.from_arrays([batch.column("row"), texts, pa.array(rows, SPANS_ARROW)], names=["row", "text", "spans"])
 

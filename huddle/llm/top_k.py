@@ -11,8 +11,9 @@ work of bounded size and gives k rows a query, and the best of these are merged.
 
 Null vectors and vectors with a null or non-finite component take no part, as
 candidates or queries. Vectors of another length than a query's are not scored for
-it. Ties go to the smaller id; rows that repeat an id are scored one by one, but a
-query never finds its own id. An empty table gives no rows.
+it. Ties go to the smaller id. Candidates that repeat an id are scored one by one, but
+a query never finds its own id; queries that repeat an id are one query, with the first
+of their vectors in order. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -94,7 +95,8 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
     cell = ["row", "column"]
-    queries = deal(vectors.where(is_query), "row", rows, "column", columns).groupBy(*cell)
+    asked = vectors.where(is_query).groupBy("vec_id").agg(F.min("weights").alias("weights"))
+    queries = deal(asked, "row", rows, "column", columns).groupBy(*cell)
     documents = deal(vectors, "column", columns, "row", rows).groupBy(*cell)
     found = queries.cogroup(documents).applyInPandas(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

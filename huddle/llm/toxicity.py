@@ -14,6 +14,7 @@ id, text and label are ignored.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -49,6 +50,8 @@ IDENTITY_TERMS = (
     ("disabled", "blind", "deaf"),
     ("old", "young"),
 )
+#: The words of a sentence in lower case, as the features see them.
+SENTENCE_WORDS = re.compile(r"[a-z0-9\x80-\U0010ffff]+")
 SENTENCES = byte_table("".join(chr(x) for x in range(1, 128) if chr(x) not in ".!?\n"), lower=False)
 
 
@@ -101,7 +104,7 @@ def swapped(text: str) -> Iterator[tuple[str, str]]:
     """Each sentence that names a group, with each sentence in which another name stands there."""
     split = split_words(pa.array([text]), SENTENCES)
     for sentence in split.vocabulary.to_pylist():
-        words = sentence.decode().lower().split()
+        words = SENTENCE_WORDS.findall(sentence.decode().lower())
         for terms in IDENTITY_TERMS:
             for term in set(terms) & set(words):
                 for other in terms:
