@@ -184,10 +184,13 @@ def grow(docs: DataFrame, words: DataFrame, first: DataFrame, least: int) -> Dat
     has inside every time.
     """
     key, frequent = F.col("keys")[0], words.where(F.col("n") >= least)
+    given = first.select("lang", F.col("phrase").alias("begins"))
     grown, ends = [], first
     for length in range(2, LONGEST + 1):
         table = KeyTable(marked(ends, key, BEGINS).union(marked(frequent, key, GOES_ON)))
-        ends = count_runs(docs, [length], table, begins_frequently, least)
+        # Where keys share a bit, phrases of other first words are counted too.
+        counted = count_runs(docs, [length], table, begins_frequently, least).withColumn("begins", F.substring_index("phrase", " ", 1))
+        ends = counted.join(given, ["lang", "begins"], "left_semi").select(words.columns)
         grown.append(ends)
         if ends.isEmpty():
             break
@@ -197,14 +200,14 @@ def grow(docs: DataFrame, words: DataFrame, first: DataFrame, least: int) -> Dat
     others = count_runs(docs, [*range(2, LONGEST + 1)], table, explains_others, least)
 
     counts = words.union(phrases).union(others).select("lang", "phrase", "n").distinct()
-    counted = lambda name, n: counts.select("lang", F.col("phrase").alias(name), F.col("n").alias(n))
+    half = lambda name, n: counts.select("lang", F.col("phrase").alias(name), F.col("n").alias(n))
     first_words = phrases.selectExpr("lang", "substring_index(phrase, ' ', words - 1) AS phrase", "n AS a")
     covered = first_words.union(others.selectExpr("lang", "substring_index(phrase, ' ', 1 - words)", "n")).distinct()
     kept = phrases.withColumnRenamed("n", "a").join(covered, ["lang", "phrase", "a"], "left_anti")
     cut = F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k")
     halves = kept.select("lang", "phrase", "words", "a", cut)
     halves = halves.selectExpr("*", "substring_index(phrase, ' ', k) AS left", "substring_index(phrase, ' ', k - words) AS right")
-    halves = halves.join(counted("left", "l"), ["lang", "left"]).join(counted("right", "r"), ["lang", "right"]).join(language_sizes(words), "lang")
+    halves = halves.join(half("left", "l"), ["lang", "left"]).join(half("right", "r"), ["lang", "right"]).join(language_sizes(words), "lang")
     # Decimals of 38 digits hold these products exactly for up to 10^17 words.
     exact = {x: F.col(x).cast("decimal(19,0)") for x in "alrn"}
     halves = halves.withColumns({"above": exact["a"] * exact["n"] * 1000, "below": exact["l"] * exact["r"]}).withColumn("score", F.expr("above div below"))
@@ -244,7 +247,7 @@ def collocations(docs: DataFrame, least: int = 100, most: int = 2000) -> DataFra
     bar = ranked(found, most).where(F.col("rank") == most).select("lang", F.col("score").alias("bar"))
     bound = F.expr("1000 * cast(total as decimal(19,0)) div n")
     later = first.where("NOT early").join(language_sizes(words).withColumnRenamed("n", "total"), "lang").join(bar, "lang", "left")
-    later = written(later.where(bound >= F.coalesce("bar", F.lit(0))).select("lang", "keys"), "first_words")
+    later = written(later.where(bound >= F.coalesce("bar", F.lit(0))).select("lang", "phrase", "keys"), "first_words")
     if not later.isEmpty():
         found = found.union(grow(docs, words, later, least))
     return ranked(found, most).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

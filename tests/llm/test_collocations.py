@@ -51,5 +51,17 @@ def test_phrases_against_counting_all(spark, monkeypatch, first_words, most):
     assert mined(frame, 5, most) == phrases_by_counting_all(docs, 5, most)
 
 
+def test_phrases_whose_keys_share_bits(spark, monkeypatch):
+    """With many words, keys share bits, so that phrases are counted that were not asked for."""
+    full = np.full(1 << collocations.TABLE_BITS, np.iinfo(np.uint64).max)
+    monkeypatch.setattr(collocations.KeyTable, "__init__", lambda table, marked: setattr(table, "bits", full))
+    monkeypatch.setattr(collocations, "FIRST_WORDS", 1)
+    random = np.random.default_rng(3)
+    vocabulary = list("abcdefghijkl")
+    weights = 1 / np.arange(1, len(vocabulary) + 1)
+    docs = [(" ".join(random.choice(vocabulary, 60, p=weights / weights.sum())), "en") for _ in range(90)]
+    assert mined(spark.createDataFrame(docs, "text string, lang string"), 5, 6) == phrases_by_counting_all(docs, 5, 6)
+
+
 def test_no_documents(spark):
     assert mined(spark.createDataFrame([], "text string, lang string, n long, phrase string"), 5, 10) == []
