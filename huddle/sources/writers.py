@@ -2,9 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+#: Partitions that a task writes at once; only for more of them it sorts rows first.
+OPEN_PARTITIONS = 64
+
+
+@contextmanager
+def unsorted_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let writes with ``partitionBy`` keep a file open per partition instead of sorting
+    all rows by partition, which takes memory and disk for whole rows."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, OPEN_PARTITIONS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -25,4 +42,5 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with unsorted_partitions(df.sparkSession):
+        writer.parquet(path)
