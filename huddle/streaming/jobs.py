@@ -11,9 +11,7 @@ which a cluster enables with ``spark.sql.streaming.stateStore.providerClass``.
 
 from __future__ import annotations
 
-import operator
 import re
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +20,11 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from huddle.functions import derive_class, parse_number, week_from_file
 from huddle.sources.schemas import TACKLES, TRACKING
+from huddle.sources.writers import unsorted_partitions
 
 FRAME_KEYS = ["gameId", "playId", "nflId", "frameId"]
+#: Rows of a batch that one task of the ingest compares and writes.
+TASK_ROWS = 1_000_000
 OUTCOME_KEYS = ["gameId", "playId", "nflId", "Class"]
 
 # How late a row may arrive, in event time: a week's file can hold the last
@@ -66,7 +67,8 @@ def tracking_ingest_stream(
     holds from other batches.  Rows are written under the batch's id and replace
     those of an earlier attempt at it, so a restart neither loses nor repeats any.
     Files hold ranges of games, so that a batch skips the stored rows of all games
-    before its first and after its last one.
+    before its first and after its last one.  A batch's rows are shuffled once, together
+    with the stored keys.
     """
     keys = FRAME_KEYS
     schema = StructType([TRACKING[c] for c in keys])
@@ -74,7 +76,7 @@ def tracking_ingest_stream(
     spark.createDataFrame([], schema).write.mode("append").parquet(table)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = batch.dropDuplicates(keys).withColumns(
+        typed = batch.withColumns(
             {
                 "o": parse_number("o", "double"),
                 "dir": parse_number("dir", "double"),
@@ -82,21 +84,23 @@ def tracking_ingest_stream(
             }
         ).select(*INGEST_COLUMNS)
         stored = batch.sparkSession.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(table)
-        first, last = batch.agg(F.min("gameId"), F.max("gameId")).first()
+        first, last, rows = batch.agg(F.min("gameId"), F.max("gameId"), F.count(F.lit(1))).first()
         near = F.col("gameId").between(first, last) | F.col("gameId").isNull()
-        stored = stored.where((F.col("batch") != batch_id) & near).select(*[F.col(c).alias(f"_{c}") for c in keys])
-        # The ball has no nflId, so NULL must match NULL.
-        same = reduce(operator.and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
-        (
-            typed.join(stored, same, "left_anti")
-            .withColumn("batch", F.lit(batch_id).cast("bigint"))
-            .repartitionByRange("week", "gameId", "playId")
-            .sortWithinPartitions("week", "batch", "gameId")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("week", "batch")
-            .parquet(table)
+        stored = stored.where((F.col("batch") != batch_id) & near).select(*keys, F.lit(True).alias("stored"))
+        frames = (
+            typed.unionByName(stored, allowMissingColumns=True)
+            .repartitionByRange(rows // TASK_ROWS + 1, "gameId", "playId")
+            .groupBy(*keys)
+            .agg(F.first(F.struct(*[c for c in INGEST_COLUMNS if c not in keys])).alias("row"), F.max("stored").alias("stored"))
         )
+        new = frames.where(F.col("stored").isNull()).select(*keys, "row.*", F.lit(batch_id).cast("bigint").alias("batch"))
+        with unsorted_partitions(batch.sparkSession):
+            (
+                new.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("week", "batch")
+                .parquet(table)
+            )
 
     reader = spark.readStream.schema(TRACKING)
     if files_per_batch:

@@ -11,6 +11,7 @@ from huddle.session import fresh_path
 from huddle.sources import read_table
 from huddle.streaming import (
     frames_per_minute_stream,
+    jobs,
     latest_outcome_table,
     outcome_upsert_stream,
     read_frames_per_minute,
@@ -35,6 +36,16 @@ def test_ingest_takes_old_deliveries_after_new_ones(spark, data_root):
     assert stored.select(*expected.columns).exceptAll(expected).isEmpty()
 
 
+def test_ingest_deals_a_batch_over_tasks(spark, data_root, monkeypatch):
+    monkeypatch.setattr(jobs, "TASK_ROWS", 1000)
+    tracking = read_table(spark, f"{data_root}/sf0.001", "tracking")
+    landing, table, checkpoint = (fresh_path(spark, x) for x in ("landing", "ingested", "ingest_checkpoint"))
+    tracking.write.parquet(landing)
+    tracking_ingest_stream(spark, landing, table, checkpoint).awaitTermination()
+    stored = read_ingested_tracking(spark, table)
+    assert stored.count() == stored.select(*KEYS).distinct().count() == tracking.select(*KEYS).distinct().count()
+
+
 def test_frames_per_minute_resume_after_a_stop(spark, data_root):
     """Deliveries land in two steps with a restart between; counts cover all rows."""
     tracking = read_table(spark, f"{data_root}/sf0.001", "tracking")
