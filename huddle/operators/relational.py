@@ -31,6 +31,9 @@ from huddle.functions import derive_class, encode_binary
 # Size in bytes up to which a join side is broadcast.
 BROADCAST_MAX_BYTES = 64 << 20
 
+# Size in bytes, as stored, of the rows that one task groups.
+GROUPED_BYTES = 8 << 20
+
 
 def is_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
     """True when the optimizer's size estimate is at most ``max_bytes``.
@@ -39,7 +42,24 @@ def is_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
     Tables of unknown size count as large; Spark may still broadcast them at run
     time, once it has measured them.
     """
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= max_bytes
+    return estimated_bytes(df) <= max_bytes
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows over tasks by ``keys``, so that a task's share stays the same as the table grows.
+
+    Grouping by these and further columns then needs no other shuffle.  It suits
+    groups of few rows, which would fill the memory of the reading tasks in vain.
+    """
+    size = estimated_bytes(df)
+    if size >= 1 << 50:  # not known
+        return df.repartition(*keys)
+    return df.repartition(size // GROUPED_BYTES + 1, *keys)
 
 
 def small_tables(tables: Mapping[str, DataFrame], max_bytes: int = BROADCAST_MAX_BYTES) -> dict[str, bool]:

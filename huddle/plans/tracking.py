@@ -4,8 +4,8 @@ per-play and per-player movement summaries.
 Tracking is the large table.  These jobs read only the columns they need
 (Parquet column pruning), push event filters into the scan, and aggregate in
 stages so that each shuffle carries partial aggregates rather than raw
-frames.  Exact repeats of one key, even a hot one, collapse map-side before
-any shuffle.  The tables promise that tracking rows equal in (gameId,
+frames.  Where nearly every row is a group of its own, rows are dealt over tasks
+by their play first, so that no task holds more groups as the feed grows.  The tables promise that tracking rows equal in (gameId,
 playId, nflId, frameId) are copies, so repeats are detected on those keys.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from huddle.functions import encode_binary, parse_number, week_from_file
-from huddle.operators.relational import attach_lookup, checked_broadcast
+from huddle.operators.relational import attach_lookup, checked_broadcast, spread
 from huddle.plans.leaderboards import tackle_outcomes
 from huddle.session import fresh_path
 from huddle.sources import as_text, read_table, write_parquet
@@ -88,8 +88,8 @@ def tracking_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["time", "club", "playDirection", "x", "y", "s", "a", "dis", "o", "dir"]
     # Rows equal in the frame keys are copies, so a distinct over the kept
     # columns is one row per key; unlike keeping the first of each key it
-    # runs as a hash aggregate with map-side combining.
-    one = tracking.select(*FRAME_KEYS, *cols, "event", "source_file").distinct()
+    # runs as a hash aggregate.
+    one = spread(tracking.select(*FRAME_KEYS, *cols, "event", "source_file"), ["gameId", "playId"]).distinct()
     weeks, _ = checked_broadcast(game_weeks(read_table(spark, data_dir, "games")))
     out = one.withColumn("file_week", week_from_file("source_file")).join(weeks, "gameId", "left")
     return out.select(*FRAME_KEYS, *cols, "event", "file_week", "game_week")
