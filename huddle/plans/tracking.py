@@ -41,9 +41,9 @@ def tracking_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     # Stage 1: one row per distinct frame key within a file, with its copy
     # count.  Copies are identical, so any copy's flags stand for all.
-    per_key = tracking.groupBy("source_file", *FRAME_KEYS).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.max(c.cast("int")).alias(name) for name, c in flags.items()],
+    flagged = tracking.select("source_file", *FRAME_KEYS, *[c.cast("int").alias(name) for name, c in flags.items()])
+    per_key = spread(flagged, ["gameId", "playId"]).groupBy("source_file", *FRAME_KEYS).agg(
+        F.count(F.lit(1)).alias("n"), *[F.max(name).alias(name) for name in flags]
     )
     weeks, _ = checked_broadcast(game_weeks(read_table(spark, data_dir, "games")))
     per_key = per_key.join(weeks, "gameId", "left").withColumn(
