@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.operators.relational import checked_broadcast, is_small
+from huddle.operators.relational import checked_broadcast, is_small, spread
 from huddle.session import fresh_path
 from huddle.sources import SCHEMAS, load_tables, table_path, write_parquet
 
@@ -48,7 +48,7 @@ def mark_found(rows: DataFrame, table: DataFrame, keys: list[str], flag: str) ->
 def with_status(tables: dict[str, DataFrame], name: str) -> DataFrame:
     """The distinct rows of a table with their ``status`` and number of ``copies``."""
     columns = tables[name].columns
-    rows = tables[name].groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    rows = spread(tables[name], [c for c in PLAY if c in columns] or PLAYER).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     status: Column = F.lit("accepted")
     for missing, other, keys in reversed(LOOKUPS[name]):
         rows = mark_found(rows, tables[other], keys, f"_{missing}")
@@ -67,7 +67,7 @@ def publish_clean_season(spark: SparkSession, data_dir: str, out_dir: str | None
     out, tables, counts = out_dir or fresh_path(spark, "clean_season"), load_tables(spark, data_dir), []
     for name in tables:
         path = fresh_path(spark, f"status_of_{name}")
-        with_status(tables, name).write.partitionBy("status").parquet(path)
+        write_parquet(with_status(tables, name), path, partition_by=["status"])
         rows = spark.read.parquet(path).select(*tables[name].columns, "copies", F.col("status").cast("string"))
         write_parquet(rows.where("status = 'accepted'").drop("copies", "status"), table_path(f"{out}/season", name))
         repeated = rows.where("copies > 1").withColumns({"status": F.lit("repeated"), "copies": F.explode(F.sequence(F.lit(2), "copies"))})
