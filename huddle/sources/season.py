@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
@@ -24,6 +24,13 @@ _FILE_NAME = r"([^/]+\.csv)(/[^/]+)?$"
 QUOTED_TEXT = {"multiLine": True, "escape": '"'}
 
 
+def delivered_file(path: Column) -> Column:
+    """A delivered file's name from a path, as ``_FILE_NAME`` finds it; searching each
+    row's path for that pattern takes longer than reading the row."""
+    folder, file = F.substring_index(F.substring_index(path, "/", -2), "/", 1), F.substring_index(path, "/", -1)
+    return F.when(folder.endswith(".csv"), folder).when(file.endswith(".csv"), file).otherwise("")
+
+
 def read_delivered(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a CSV delivery with its declared schema.
 
@@ -32,8 +39,7 @@ def read_delivered(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
     """
     folder = csv_dir.rstrip("/")
     if name == "tracking":
-        file_name = lambda path: F.regexp_extract(path, _FILE_NAME, 1)
-        rows = read_tagged(spark, f"{folder}/tracking*.csv", TRACKING_FILE, "source_file", file_name, enforceSchema=False, **QUOTED_TEXT)
+        rows = read_tagged(spark, f"{folder}/tracking*.csv", TRACKING_FILE, "source_file", delivered_file, enforceSchema=False, **QUOTED_TEXT)
     else:
         rows = read_csv(spark, f"{folder}/{name}.csv", SCHEMAS[name], null_value="", enforceSchema=False, **QUOTED_TEXT)
     return rows.select(

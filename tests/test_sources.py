@@ -14,7 +14,7 @@ from huddle.plans.leaderboards import tackle_leaderboards
 from huddle.sources import read_table
 from huddle.sources.schemas import PLAYS, SCHEMAS, TRACKING_FILE
 from huddle.plans.publishing import publish_clean_season
-from huddle.sources.season import check_delivery, import_season
+from huddle.sources.season import check_delivery, delivered_file, import_season
 
 HEADER = [f.name for f in TRACKING_FILE.fields]
 
@@ -155,3 +155,9 @@ def test_a_published_season_is_accepted_whole(spark, data_root):
         assert {(name, r[0]): r[1] for r in aside} == {k: n for k, n in counts.items() if k[0] == name and k[1] != "accepted"}
     again = publish_clean_season(spark, f"{out}/season", tempfile.mkdtemp(prefix="season-")).collect()
     assert {(r["table"], r["status"]): r["rows"] for r in again} == {k: n for k, n in counts.items() if k[1] == "accepted"}
+
+
+def test_name_of_a_delivered_file(spark):
+    paths = ["s3://b/in/tracking_week_1.csv", "s3://b/in/tracking_week_2.csv/part-0.csv", "/in/tracking_week_3.csv/part-0", "/in/notes.txt"]
+    names = spark.createDataFrame([(p,) for p in paths], "path string").select(delivered_file(F.col("path"))).collect()
+    assert [r[0] for r in names] == ["tracking_week_1.csv", "tracking_week_2.csv", "tracking_week_3.csv", ""]
