@@ -17,7 +17,7 @@ C. plays whose (gameId, playId) no tracking row has;
 D. players-and-outcomes rows whose (gameId, nflId, playId) no tracking row has.
 
 Part A never shuffles tracking for a side that is proven small (broadcast
-after one size check of all sides).  With two or more large sides, all sides are
+after one size check of all sides), and shuffles it once for a single large side.  With two or more large sides, all sides are
 joined to tracking's distinct keys first, of which a player has one for all frames
 of a play, and tracking is shuffled once to meet the result.  B to D each need a
 scan of the key columns of tracking, and later filters on the label or on tracking columns let the
@@ -132,8 +132,11 @@ def wide_table(
         tracked = join_by_keys(fact, list(sides.values()))
     else:
         tracked = fact
-        for name, (side, on) in sides.items():
-            tracked = tracked.join(F.broadcast(side) if small[name] else side, on, "left")
+        # A large side comes first, so that only tracking's own columns are shuffled, and is hashed, so
+        # that frames are not sorted.
+        for name in sorted(sides, key=small.get):
+            side, on = sides[name]
+            tracked = tracked.join(F.broadcast(side) if small[name] else side.hint("shuffle_hash"), on, "left")
     # Each part reads only its own key columns of tracking, so map-side
     # aggregation collapses them to at most one row per side key and task.
     parts = [

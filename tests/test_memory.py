@@ -47,3 +47,13 @@ def test_frames_are_dealt_over_tasks_before_repeats_are_removed(spark, data_root
 def test_frames_are_dealt_over_tasks_before_repeats_are_counted(spark, data_root, monkeypatch):
     monkeypatch.setattr(relational, "GROUPED_BYTES", 10_000)
     assert "REPARTITION_BY_NUM" in plan(tracking.tracking_quality_report(spark, f"{data_root}/sf0.001"))
+
+
+def test_frames_are_not_sorted_to_meet_one_large_side(spark, data_root, monkeypatch):
+    tables = load_tables(spark, f"{data_root}/sf0.001")
+    rows = lambda: wide.wide_table(tables).groupBy("week", "quarter", "Class").count().collect()
+    expected = sorted(rows(), key=repr)
+    monkeypatch.setattr(wide, "small_tables", lambda sides, _: {name: name != "plays" for name in sides})
+    joins = [x for x in plan(wide.wide_table(tables)).splitlines() if "LeftOuter" in x]
+    assert any("ShuffledHashJoin" in x for x in joins) and not any("SortMergeJoin" in x for x in joins)
+    assert sorted(rows(), key=repr) == expected
