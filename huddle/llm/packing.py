@@ -33,6 +33,8 @@ from huddle.sources import table_path
 
 #: Pieces among which the next one is chosen.
 POOL = 512
+#: Text bytes encoded at once.
+ENCODED_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -150,7 +152,7 @@ def pack_examples(examples: DataFrame, tokenizer: str, limits: Limits = Limits()
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         code = encoder(tokenizer)
         end = np.array([end_id], np.uint32)
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", ENCODED_BYTES):
             ids, bounds = code.encode(batch.column("text"))
             first, own = code.encode(batch.column("prompt")) if prompted else (ids, np.zeros_like(bounds))
             for i, doc in enumerate(batch.column("doc_id").to_pylist()):

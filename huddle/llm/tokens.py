@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from huddle.llm.words import LETTERS, text_buffer
 
 #: Distinct parts that a Python worker remembers before it starts anew.
 REMEMBERED = 1_500_000
+#: New parts whose ids are Python lists at the same time, which take far more memory than arrays.
+ENCODED_AT_ONCE = 10_000
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 LETTER, SPACE, OTHER, BEYOND_ASCII = 1, 2, 3, 4
@@ -121,14 +124,19 @@ class PartEncoder:
 
     def look_up(self, parts: pa.Array) -> np.ndarray:
         """Places of distinct parts among those remembered, after encoding new ones."""
-        found = pc.index_in(parts, value_set=self.parts)
-        new = parts.filter(pc.is_null(found))
-        places = found.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        # Only the given parts are hashed: a table of all that are remembered would be far larger.
+        found = pc.index_in(self.parts, value_set=parts)
+        places = np.full(len(parts), -1, np.int64)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = parts.filter(pa.array(places < 0))
         if len(new):
-            ids = [self.encode_part(x) for x in new.to_pylist()]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(lengths)])
-            self.ids = np.concatenate([self.ids, np.fromiter((y for x in ids for y in x), np.uint32, lengths.sum())])
+            ids, lengths = [self.ids], []
+            for at in range(0, len(new), ENCODED_AT_ONCE):
+                some = [self.encode_part(x) for x in new.slice(at, ENCODED_AT_ONCE).to_pylist()]
+                lengths.append(np.fromiter(map(len, some), np.int64, len(some)))
+                ids.append(np.fromiter(chain.from_iterable(some), np.uint32, lengths[-1].sum()))
+            self.ids = np.concatenate(ids)
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(lengths))])
             places[places < 0] = np.arange(len(self.parts), len(self.parts) + len(new))
             self.parts = pa.concat_arrays([self.parts, new])
         return places
