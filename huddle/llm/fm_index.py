@@ -31,7 +31,9 @@ from huddle.sources import table_path
 
 WINDOW = 10
 SAMPLE_RATE = 8
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 3 << 20
+#: Text bytes that passages are cut out of at once.
+CUT_BYTES = 1 << 20
 #: Benchmark text sent to tasks at once; a larger benchmark is searched in several passes.
 BENCHMARK_BYTES = 32 << 20
 
@@ -250,7 +252,7 @@ def cut_benchmark(found: DataFrame) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", CUT_BYTES):
             texts = batch.column("text")
             hit = np.flatnonzero(pc.greater(pc.list_value_length(pc.struct_field(batch.column("found"), "hits")), 0).to_numpy(zero_copy_only=False))
             chosen = texts.take(pa.array(hit))

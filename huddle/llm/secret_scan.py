@@ -30,6 +30,8 @@ from huddle.sources import table_path
 
 #: Texts from which training windows are taken, chosen by a hash of the id.
 TRAINING_ROWS = 4_000
+#: Text bytes scanned at once.
+SCANNED_BYTES = 1 << 19
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "model")
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -222,7 +224,7 @@ def fit_secrets(docs: DataFrame) -> Field:
     """Fit the field on windows of a bounded sample of texts (doc_id, text)."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text", 1 << 20):
+        for batch in chunks(batches, "text", SCANNED_BYTES):
             words = split_words(batch.column("text"), TOKENS)
             if not len(words.codes):
                 continue
@@ -276,7 +278,7 @@ def find_secrets(docs: DataFrame, field: Field, keep: list[str]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text", 1 << 20):
+        for batch in chunks(batches, "text", SCANNED_BYTES):
             texts = batch.column("text")
             words = split_words(texts, TOKENS)
             added, rows = model_spans(words, shared.value.decode(words), texts), []

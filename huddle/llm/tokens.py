@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from huddle.llm.words import LETTERS, text_buffer
 
 #: Distinct parts that a Python worker remembers before it starts anew.
-REMEMBERED = 1_500_000
+REMEMBERED = 400_000
 #: New parts whose ids are Python lists at the same time, which take far more memory than arrays.
 ENCODED_AT_ONCE = 10_000
 VOCABULARY_FILE = "byte_bpe_50k.json"

@@ -30,6 +30,8 @@ from huddle.sources import table_path
 
 #: Most labelled texts that a model is fitted on.
 TRAINING_ROWS = 20_000
+#: Text bytes whose features are held at once; they take many times the room of the text.
+TEXT_BYTES = 1 << 20
 BUCKETS = 1 << 20
 BEGINNINGS = (4, 5, 6, 8)
 CHOSEN, LEAST_TEXTS = 2048, 4
@@ -140,7 +142,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), np.int32)
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", TEXT_BYTES):
             text, feature = text_features(batch.column("text"))
             label = batch.column("label").to_numpy()[text]
             counts += np.bincount(label * BUCKETS + feature, minlength=2 * BUCKETS).reshape(2, BUCKETS)
@@ -157,7 +159,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     chosen = np.union1d(best["feature"].to_numpy(dtype=np.int64), terms)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", TEXT_BYTES):
             texts = batch.column("text")
             text, feature = text_features(texts, chosen)
             bounds = np.searchsorted(text, np.arange(batch.num_rows + 1))
@@ -185,7 +187,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> Da
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", TEXT_BYTES):
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(shared.value.scores(batch.column("text")))], names=["row", "score"])
 
     rows = docs.select(F.struct(*keep).alias("row"), F.col("text").cast("string").alias("text"))
