@@ -8,8 +8,8 @@ No phrase scores more than its language's words over the count of its first word
 neither half is rarer than the phrase. So phrases are grown best first:
 
 1. Count all words.
-2. Grow phrases from the first words with the best bounds, a word at a time; only
-   beginnings that are frequent enough grow on.
+2. Grow phrases from the first words with the best bounds, a word at a time and at last
+   two; only beginnings that are frequent enough grow on.
 3. The last phrase that would be returned now sets a bar. Grow the phrases of every
    first word whose bound reaches it, ties included. No other phrase can get in.
 
@@ -40,6 +40,9 @@ from huddle.session import fresh_path
 from huddle.sources import table_path
 
 LONGEST = 5
+#: Lengths whose phrases grow in one reading of the texts. Few beginnings of three words are
+#: frequent, so that what follows them is little to count, however long.
+TOGETHER = ((2,), (3,), (4, LONGEST))
 #: First words that grow before there is a bar, for each phrase to return.
 FIRST_WORDS = 8
 
@@ -105,7 +108,7 @@ class Runs:
         text = words.text_of_word()
         self.vocabulary, self.codes = words.vocabulary, words.codes.astype(np.int64)
         self.langs, self.lang = langs.dictionary, langs.indices.to_numpy()[text]
-        self.piece = text + np.searchsorted(np.flatnonzero(PIECE_ENDS[data]), words.starts)
+        self.piece = text + np.cumsum(PIECE_ENDS[data], dtype=np.int32)[words.starts]
         seeds = np.array([xxhash.xxh3_64_intdigest(x) for x in self.langs.to_pylist()], np.uint64)
         self.keys = [mixed(word_hashes(words.vocabulary)[words.codes] ^ seeds[self.lang])]
         for _ in range(longest - 1):  # of the runs of one more word that begin at each word
@@ -165,9 +168,13 @@ def count_runs(docs: DataFrame, lengths: list[int], table: KeyTable | None, choo
 
 
 def begins_frequently(runs: Runs, table: KeyTable, length: int) -> np.ndarray:
-    """Runs that go on from a beginning that grows, by a frequent word."""
+    """Runs that go on from a beginning that grows, by frequent words."""
     size = len(runs.codes) - length + 1
-    return table.has(runs.keys[length - 2][:size], BEGINS) & table.has(runs.keys[0][length - 1 :], GOES_ON)
+    begun = next(x[0] for x in TOGETHER if length in x) - 1
+    mask = table.has(runs.keys[begun - 1][:size], BEGINS)
+    for ahead in range(begun, length):
+        mask &= table.has(runs.keys[0][ahead : ahead + size], GOES_ON)
+    return mask
 
 
 def explains_others(runs: Runs, table: KeyTable, length: int) -> np.ndarray:
@@ -186,10 +193,10 @@ def grow(docs: DataFrame, words: DataFrame, first: DataFrame, least: int) -> Dat
     key, frequent = F.col("keys")[0], words.where(F.col("n") >= least)
     given = first.select("lang", F.col("phrase").alias("begins"))
     grown, ends = [], first
-    for length in range(2, LONGEST + 1):
+    for lengths in TOGETHER:
         table = KeyTable(marked(ends, key, BEGINS).union(marked(frequent, key, GOES_ON)))
         # Where keys share a bit, phrases of other first words are counted too.
-        counted = count_runs(docs, [length], table, begins_frequently, least).withColumn("begins", F.substring_index("phrase", " ", 1))
+        counted = count_runs(docs, [*lengths], table, begins_frequently, least).withColumn("begins", F.substring_index("phrase", " ", 1))
         ends = counted.join(given, ["lang", "begins"], "left_semi").select(words.columns)
         grown.append(ends)
         if ends.isEmpty():

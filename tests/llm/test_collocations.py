@@ -63,5 +63,14 @@ def test_phrases_whose_keys_share_bits(spark, monkeypatch):
     assert mined(spark.createDataFrame(docs, "text string, lang string"), 5, 6) == phrases_by_counting_all(docs, 5, 6)
 
 
+def test_texts_are_read_four_times_to_grow_phrases(spark, monkeypatch):
+    """Once each for two words, three words, all longer phrases, and what explains them."""
+    read, count_runs = [], collocations.count_runs
+    monkeypatch.setattr(collocations, "count_runs", lambda docs, lengths, *args: read.append(lengths) or count_runs(docs, lengths, *args))
+    docs = [("a b c d e f", "en")] * 9
+    assert mined(spark.createDataFrame(docs, "text string, lang string"), 5, 10) == phrases_by_counting_all(docs, 5, 10)
+    assert read == [[1], [2], [3], [4, 5], [2, 3, 4, 5]]
+
+
 def test_no_documents(spark):
     assert mined(spark.createDataFrame([], "text string, lang string, n long, phrase string"), 5, 10) == []
